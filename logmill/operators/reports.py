@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from logmill.operators import topk
 from logmill.operators.parse import host_time_parts
 
-REQUESTS = F.count(F.lit(1))
+def _requests():
+    return F.count(F.lit(1))
 
 
 def non_200_requests(clean: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def unique_hosts_total(clean: DataFrame) -> DataFrame:
 
 
 def not_found_count(clean: DataFrame) -> DataFrame:
-    return not_found_requests(clean).agg(REQUESTS.alias("count"))
+    return not_found_requests(clean).agg(_requests().alias("count"))
 
 
 def not_found_by_day(clean: DataFrame, by: str = "day") -> DataFrame:
@@ -83,7 +84,7 @@ def not_found_by_date_hour(clean: DataFrame) -> DataFrame:
     return (
         not_found_requests(clean)
         .groupBy(F.to_date("time").alias("date"), F.hour("time").alias("hour"))
-        .agg(REQUESTS.alias("count"))
+        .agg(_requests().alias("count"))
         .orderBy("date", "hour")
     )
 
@@ -141,7 +142,7 @@ def status_frequency_with_reason(clean: DataFrame, status_codes: DataFrame) -> D
 
 
 def status_class_by_date(clean: DataFrame, status_codes: DataFrame) -> DataFrame:
-    per_status = clean.groupBy(F.to_date("time").alias("date"), "status").agg(REQUESTS.alias("count"))
+    per_status = clean.groupBy(F.to_date("time").alias("date"), "status").agg(_requests().alias("count"))
     return (
         with_status_info(per_status, status_codes)
         .groupBy("date", "status_class")
@@ -153,7 +154,7 @@ def status_class_by_date(clean: DataFrame, status_codes: DataFrame) -> DataFrame
 def hourly_traffic_by_date(clean: DataFrame) -> DataFrame:
     return (
         clean.groupBy(F.to_date("time").alias("date"), F.hour("time").alias("hour"))
-        .agg(REQUESTS.alias("requests"), F.sum("content_size").alias("total_bytes"))
+        .agg(_requests().alias("requests"), F.sum("content_size").alias("total_bytes"))
         .orderBy("date", "hour")
     )
 
@@ -161,7 +162,7 @@ def hourly_traffic_by_date(clean: DataFrame) -> DataFrame:
 def error_rate_by_date(clean: DataFrame) -> DataFrame:
     return (
         clean.groupBy(F.to_date("time").alias("date"))
-        .agg(REQUESTS.alias("requests"), F.count_if(F.col("status") != 200).alias("non_200"))
+        .agg(_requests().alias("requests"), F.count_if(F.col("status") != 200).alias("non_200"))
         .withColumn("error_rate", F.col("non_200") / F.col("requests"))
         .orderBy("date")
     )
@@ -170,14 +171,14 @@ def error_rate_by_date(clean: DataFrame) -> DataFrame:
 def avg_daily_requests_per_host(clean: DataFrame) -> DataFrame:
     return (
         clean.groupBy(F.to_date("time").alias("date"))
-        .agg(REQUESTS.alias("requests"), F.count_distinct("host").alias("hosts"))
+        .agg(_requests().alias("requests"), F.count_distinct("host").alias("hosts"))
         .withColumn("avg_requests", F.col("requests") / F.col("hosts"))
         .orderBy("date")
     )
 
 
 def request_method_frequency(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("method", "protocol").agg(REQUESTS.alias("count")).orderBy(F.desc("count"), "method", "protocol")
+    return clean.groupBy("method", "protocol").agg(_requests().alias("count")).orderBy(F.desc("count"), "method", "protocol")
 
 
 def content_size_by_status(clean: DataFrame) -> DataFrame:
@@ -185,7 +186,7 @@ def content_size_by_status(clean: DataFrame) -> DataFrame:
     return (
         clean.groupBy("status")
         .agg(
-            REQUESTS.alias("requests"),
+            _requests().alias("requests"),
             F.sum(size).alias("total_bytes"),
             F.max(size).alias("max_bytes"),
         )

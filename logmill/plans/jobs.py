@@ -15,6 +15,7 @@ from logmill import context
 from logmill.functions import patterns as P
 from logmill.functions.clock import format_clf_time
 from logmill.operators import approx, audit, parse, quality, reports, search, sessions, udf
+from logmill.plans import report
 from logmill.sources import sinks, tables
 
 
@@ -307,3 +308,9 @@ def approx_unique_hosts_total(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_content_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_content_size_quantiles(_clean(spark, base_dir))
+
+
+
+def web_traffic_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean once, write every report from the stored clean table, return the report index."""
+    return report.web_traffic_report(spark, base_dir)

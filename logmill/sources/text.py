@@ -30,17 +30,23 @@ def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     return spark.read.option("lineSep", "\n").text(_paths(paths)).select(clean_line(F.col("value")).alias("value"))
 
 
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI Spark reports for files under ``path``."""
+def root_path(spark: SparkSession, path: str) -> str:
+    """The escaped path component of ``path``'s fully qualified URI, without a trailing slash."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toUri().toString().rstrip("/")
+    return fs.makeQualified(hpath).toUri().getRawPath().rstrip("/")
 
 
-def relative_path(file_path: Column, root_uri: str) -> Column:
-    """``file_path`` relative to the folder ``root_uri`` (no leading slash)."""
-    return F.substring(file_path, len(root_uri) + 2, 1 << 30)
+def relative_path(file_uri: Column, root: str) -> Column:
+    """The file's path below the folder ``root`` (from :func:`root_path`), unescaped.
+
+    Spark reports files as escaped URIs whose scheme and authority may be
+    spelled ``file:/`` or ``file:///``; both are removed before comparing.
+    """
+    path = F.regexp_replace(file_uri, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
+    rel = F.substring(path, len(root) + 2, 1 << 30)
+    return F.try_url_decode(F.replace(rel, F.lit("+"), F.lit("%2B")))
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -50,10 +56,10 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     rows, a blank line gives ``''`` and the last line counts without a final
     newline.  Subfolders are searched, so a landing tree of any depth works.
     """
-    root_uri = qualified_uri(spark, root)
+    root_dir = root_path(spark, root)
     lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
     return lines.select(
-        relative_path(F.col("_metadata.file_path"), root_uri).alias("path"),
+        relative_path(F.col("_metadata.file_path"), root_dir).alias("path"),
         clean_line(F.col("value")).alias("value"),
     )
 
