@@ -38,14 +38,14 @@ def clean_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reject_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the quarantine table of dropped and repaired lines and return it as stored."""
-    rejects = quality.reject_quarantine(tables.read_access_lines(spark, base_dir))
+    rejects = quality.reject_quarantine(tables.read_access_lines(spark, base_dir, ("log_file", "line_no", "value")))
     path = sinks.write_table(rejects, context.new_run_dir(spark, "reject_quarantine"))
     return sinks.read_table(spark, path)
 
 
 def drop_resent_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the line table with re-sent copies removed and return it as stored."""
-    lines = tables.read_access_lines(spark, base_dir).select("value", "log_file", "line_no", "received_at")
+    lines = tables.read_access_lines(spark, base_dir, ("value", "log_file", "line_no", "received_at"))
     path = sinks.write_table(quality.drop_resent_lines(lines), context.new_run_dir(spark, "drop_resent_lines"))
     return sinks.read_table(spark, path)
 
@@ -149,7 +149,7 @@ def lines_missing_size(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def time_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.time_parse_failures(tables.read_access_lines(spark, base_dir))
+    return quality.time_parse_failures(tables.read_access_lines(spark, base_dir, ("log_file", "line_no", "value")))
 
 
 def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -70,12 +70,15 @@ def test_window_counts_drop_lines_behind_the_watermark(spark, scratch):
         stamp = t.strftime("%d/%b/%Y:%H:%M:%S")
         return (f'w.example - - [{stamp} -0400] "GET / HTTP/1.0" 200 1', "f.log", n, t)
 
-    land(spark, [row(0, 1), row(5, 2), row(12, 3)], f"{landing}/b0")
-    land(spark, [row(300, 4)], f"{landing}/b1")
-    land(spark, [row(1, 5)], f"{landing}/b2")  # four hours late: behind the one-hour allowance
-    land(spark, [row(600, 6)], f"{landing}/b3")
-    for _ in range(2):
-        lines = access_line_stream(spark, landing, max_files_per_trigger=1).select("value")
+    arrivals = [
+        [row(0, 1), row(5, 2), row(12, 3)],
+        [row(300, 4)],
+        [row(1, 5)],  # four hours late: behind the one-hour allowance
+        [row(600, 6)],
+    ]
+    for i, rows in enumerate(arrivals):
+        land(spark, rows, f"{landing}/b{i}")
+        lines = access_line_stream(spark, landing).select("value")
         sj.start_host_window_counts(lines, f"{scratch}/w", f"{scratch}/cp", NOW).awaitTermination()
     got = {(r.window_start.hour, r.window_start.minute): r["count"] for r in sinks.read_table(spark, f"{scratch}/w").collect()}
     assert got[(0, 0)] == 2 and got[(0, 10)] == 1
