@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps a 5%
-# error bound five deviations away.
+# Relative standard deviation of the distinct-count sketches.  Each bound sits
+# five deviations out: 1% for one overall count held to 5%, 2% for per-date
+# counts held to 10%, whose register arrays are a quarter the size per group.
 DISTINCT_RSD = 0.01
+GROUPED_RSD = 0.02
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -23,7 +25,7 @@ def approx_unique_hosts_total(clean: DataFrame, rsd: float = DISTINCT_RSD) -> Da
     return clean.agg(F.approx_count_distinct("host", rsd).alias("approx_hosts"))
 
 
-def approx_daily_unique_hosts(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_unique_hosts(clean: DataFrame, rsd: float = GROUPED_RSD) -> DataFrame:
     return (
         clean.groupBy(F.to_date("time").alias("date"))
         .agg(F.approx_count_distinct("host", rsd).alias("approx_hosts"))

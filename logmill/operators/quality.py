@@ -77,3 +77,14 @@ def drop_resent_lines(lines: DataFrame, key: Sequence[str] = ("log_file", "line_
 def parsed_null_flags(parsed: DataFrame) -> list:
     """One ``count_if(col IS NULL)`` per parsed column, named after it."""
     return [F.count_if(F.col(c).isNull()).alias(c) for c in PARSED_COLUMNS if c in parsed.columns]
+
+
+def preview_rows(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
+    """A bounded sample of ``n`` rows, the first ``n`` in ``order_by`` order when given (NULLs first).
+
+    With an order this plans as ``TakeOrderedAndProject``: each task keeps its
+    own first ``n`` rows and only those are merged, never a full sort.
+    """
+    if order_by:
+        df = df.orderBy(*[F.asc_nulls_first(c) for c in order_by])
+    return df.limit(n)

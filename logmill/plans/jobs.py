@@ -9,7 +9,6 @@ produce a table write it under the session's shared folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logmill import context
 from logmill.functions import patterns as P
@@ -122,7 +121,7 @@ def find_all_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first ten raw lines in text order, NULL first."""
-    return _raw(spark, base_dir).orderBy(F.asc_nulls_first("value")).limit(10)
+    return quality.preview_rows(_raw(spark, base_dir), 10, order_by=["value"])
 
 
 # Audits -------------------------------------------------------------------

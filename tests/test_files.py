@@ -101,3 +101,10 @@ def test_day_merges_months_but_date_does_not(spark):
     clean = spark.createDataFrame(rows, parse.CLEAN_SCHEMA)
     assert reports.not_found_by_day(clean).count() == 1
     assert reports.not_found_by_day(clean, by="date").count() == 2
+
+
+def test_read_back_lines_shows_the_stored_text(spark, scratch):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    path = sinks.write_json(df, os.path.join(scratch, "j"))
+    back = [r.value for r in text.read_back_lines(spark, path, n=2).collect()]
+    assert len(back) == 2 and all(v.startswith("{") for v in back)
