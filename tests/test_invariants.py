@@ -73,3 +73,46 @@ def test_report_index_lists_every_report(spark, data_dir):
     index = {r.report: r.rows for r in jobs.web_traffic_report(spark, os.path.join(data_dir, "sf0.001")).collect()}
     assert index["top_not_found_endpoints"] == 20 and index["status_frequency"] >= 1
     assert index["clean"] == jobs.clean_access_log(spark, os.path.join(data_dir, "sf0.001")).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_reports_from_rollups_equal_direct_reports(spark, data_dir, scale):
+    from logmill.operators import audit, reports
+    from logmill.plans import report
+    from logmill.sources import tables
+
+    base = os.path.join(data_dir, scale)
+    clean = jobs.clean_access_log(spark, base)
+    codes = tables.read_status_codes(spark, base)
+    rolled = {name: df.cache() for name, df in report.rollups(clean).items()}
+    derived = report.derived_reports(clean, rolled, codes)
+    direct = {
+        "content_size_stats": audit.content_size_stats(clean),
+        "null_and_empty_counts": audit.null_and_empty_counts(clean),
+        "request_method_frequency": reports.request_method_frequency(clean),
+        "status_frequency": reports.status_frequency_with_reason(clean, codes),
+        "status_log_frequency": reports.status_log_frequency(clean),
+        "content_size_by_status": reports.content_size_by_status(clean),
+        "hourly_traffic_by_date": reports.hourly_traffic_by_date(clean),
+        "error_rate_by_date": reports.error_rate_by_date(clean),
+        "status_class_by_date": reports.status_class_by_date(clean, codes),
+        "not_found_count": reports.not_found_count(clean),
+        "not_found_by_day": reports.not_found_by_day(clean),
+        "not_found_by_hour": reports.not_found_by_hour(clean),
+        "not_found_by_date": reports.not_found_by_day(clean, by="date"),
+        "not_found_by_date_hour": reports.not_found_by_date_hour(clean),
+        "top_hosts": reports.top_hosts(clean),
+        "top_hosts_by_bytes": reports.top_hosts_by_bytes(clean),
+        "top_not_found_hosts": reports.top_not_found_hosts(clean),
+        "daily_unique_hosts": reports.daily_unique_hosts(clean),
+        "daily_unique_hosts_by_date": reports.daily_unique_hosts(clean, by="date"),
+        "top_endpoints": reports.top_endpoints(clean),
+        "top_endpoints_by_bytes": reports.top_endpoints_by_bytes(clean),
+        "top_error_endpoints": reports.top_error_endpoints(clean),
+        "top_not_found_endpoints": reports.top_not_found_endpoints(clean),
+    }
+    assert derived.keys() == direct.keys()
+    for name, df in direct.items():
+        assert derived[name].columns == df.columns, name
+        assert derived[name].schema.simpleString() == df.schema.simpleString(), name
+        assert sorted(derived[name].collect(), key=repr) == sorted(df.collect(), key=repr), name
