@@ -144,7 +144,7 @@ def _write_all(frames: dict[str, DataFrame], folder: str, threads: int) -> dict[
 
 
 def run_traffic_report(
-    spark: SparkSession, raw: DataFrame, status_codes: DataFrame, out_dir: str, threads: int = 4
+    spark: SparkSession, raw: DataFrame, status_codes: DataFrame, out_dir: str, threads: int = 8
 ) -> DataFrame:
     """Write the clean table, the rollups and every report below ``out_dir``; return an index.
 
