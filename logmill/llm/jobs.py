@@ -4,33 +4,87 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logmill.context import new_run_dir
-from logmill.llm import near_duplicates, orc_ids, packing
+from logmill.llm import language, mixing, near_duplicates, neighbours, orc_ids, packing, personal_data, quality, toxicity, warc
 from logmill.llm.common import stored
 from logmill.sources.tables import read_table_named
 
 
-def _vocabulary() -> str:
+def vocabulary() -> str:
+    """The vocabulary file the corpus jobs tokenize with, in the folder ``TOKENIZER_DIR``."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def fold_of(doc_id: str, folds: int) -> Column:
+    """A stable fold of each document, to keep some labelled rows out of training."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document's tokens go when the corpus is packed into sequences of 4096 tokens."""
     docs = read_table_named(spark, base_dir, "documents")
-    pieces = stored(packing.token_pieces(docs, _vocabulary(), 4096, end_id=1), "pieces")
+    pieces = stored(packing.token_pieces(docs, vocabulary(), 4096, end_id=1), "pieces")
     return packing.assign_sequences(orc_ids.with_checksum(pieces), 4096)
 
 
 def stored_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the corpus as token ids in document order and report what the files hold."""
-    path = orc_ids.write_token_ids(
-        read_table_named(spark, base_dir, "documents"), new_run_dir(spark, "token_ids"), _vocabulary(), end_id=2
-    )
+    docs = read_table_named(spark, base_dir, "documents")
+    path = orc_ids.write_token_ids(docs, new_run_dir(spark, "token_ids"), vocabulary(), end_id=2)
     return orc_ids.with_checksum(orc_ids.read_token_ids(spark, path))
 
 
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive every page as a WARC record, index the archives, and look every page up again."""
+    pages = read_table_named(spark, base_dir, "pages")
+    run = new_run_dir(spark, "archives")
+    shards = warc.write_index(warc.write_archives(pages, f"{run}/warc"), f"{run}/index")
+    found = warc.find_captures(spark, shards, pages)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates.near_duplicate_groups(read_table_named(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table_named(spark, base_dir, "documents")
+    held_out = fold_of("doc_id", 4) == 2
+    found = language.identify_language(docs, language.learn_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = read_table_named(spark, base_dir, "documents")
+    held_out = fold_of("doc_id", 5) == 0
+    labels = read_table_named(spark, base_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.learn_lexicon(toxicity.sample_labelled(docs, labels)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    return mixing.mix_sources(read_table_named(spark, base_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The spans of personal data in every document."""
+    docs = read_table_named(spark, base_dir, "documents")
+    return personal_data.summarise_spans(docs, personal_data.personal_spans(docs))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality measures of every document and whether its language and source keep it."""
+    return quality.judge_quality(read_table_named(spark, base_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    vectors = read_table_named(spark, base_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
