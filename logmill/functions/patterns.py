@@ -10,8 +10,9 @@ evaluates them; ``\\s`` is ``[ \\t\\n\\x0B\\f\\r]`` and ``\\w`` is ASCII only.
 """
 
 # The first token, when it has a dot with one character before and two after
-# and is followed by whitespace; group 1 is the host.
-HOST = r"^(\S+\.\S{2,})\s"
+# and is followed by whitespace; group 1 is the host.  The token is taken whole,
+# so a long one without an end costs a single pass.
+HOST = r"^(?=\S+?\.\S\S)(\S++)\s"
 
 # The bracketed request time, offset of either sign included; group 1.
 TIMESTAMP = r"\[(\d\d/\w{3}/\d{4}(?::\d\d){3} [+-]\d{4})\]"

@@ -1,34 +1,38 @@
 """Bounded-error sketches for logs too large for exact distinct counts or sorts.
 
-``approx_count_distinct`` is HyperLogLog++ with a fixed-size register array per
-group, and ``percentile_approx`` a mergeable quantile summary; both aggregate
-map-side and merge small buffers, so memory does not grow with the data.
+Distinct hosts come from HyperLogLog sketches of fixed size per group, and
+``percentile_approx`` is a mergeable quantile summary; both aggregate map-side
+and merge small buffers, so memory does not grow with the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches.  Each bound sits
-# five deviations out: 1% for one overall count held to 5%, 2% for per-date
-# counts held to 10%, whose register arrays are a quarter the size per group.
-DISTINCT_RSD = 0.01
-GROUPED_RSD = 0.02
+# Binary logarithm of the number of registers in a distinct-count sketch: one
+# standard deviation is 0.8% for the overall count and 1.6% for one per date.
+TOTAL_REGISTERS = 14
+GROUPED_REGISTERS = 12
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_unique_hosts_total(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return clean.agg(F.approx_count_distinct("host", rsd).alias("approx_hosts"))
+def _distinct_hosts(registers: int) -> Column:
+    # Sketches skip empty strings, but the empty host counts as one.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("h"), "host"), registers)).alias("approx_hosts")
 
 
-def approx_daily_unique_hosts(clean: DataFrame, rsd: float = GROUPED_RSD) -> DataFrame:
+def approx_unique_hosts_total(clean: DataFrame, registers: int = TOTAL_REGISTERS) -> DataFrame:
+    return clean.agg(_distinct_hosts(registers))
+
+
+def approx_daily_unique_hosts(clean: DataFrame, registers: int = GROUPED_REGISTERS) -> DataFrame:
     return (
         clean.groupBy(F.to_date("time").alias("date"))
-        .agg(F.approx_count_distinct("host", rsd).alias("approx_hosts"))
+        .agg(_distinct_hosts(registers))
         .orderBy("date")
     )
 

@@ -111,14 +111,14 @@ def null_and_empty_counts(clean: DataFrame) -> DataFrame:
 def content_size_stats(clean: DataFrame) -> DataFrame:
     """min, max, mean, sample standard deviation and count of ``content_size``.
 
-    The mean is the exact integer total divided by the count, so it does not
-    depend on how rows are split over tasks.
+    The mean is the exact total, which may exceed 64 bits, divided by the count,
+    so it does not depend on how rows are split over tasks.
     """
     size = F.col("content_size")
     return clean.agg(
         F.min(size).alias("min_content_size"),
         F.max(size).alias("max_content_size"),
-        F.try_divide(F.sum(size), F.count(size)).cast("double").alias("mean_content_size"),
+        F.try_divide(F.sum(size.cast("decimal(19,0)")).cast("double"), F.count(size)).alias("mean_content_size"),
         F.stddev_samp(size).alias("std_content_size"),
         F.count(size).alias("count_content_size"),
     )

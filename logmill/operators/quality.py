@@ -64,19 +64,13 @@ def time_parse_failures(raw: DataFrame, keep: Sequence[str] = ("log_file", "line
     )
 
 
-def drop_resent_lines(lines: DataFrame, key: Sequence[str] = ("log_file", "line_no")) -> DataFrame:
+def drop_resent_lines(lines: DataFrame) -> DataFrame:
     """Keep one row per source position; re-sent copies are equal in every column.
 
-    Planned as a hash aggregate on the key with a map-side partial phase, so
-    copies in the same input split collapse before the shuffle.  Positions are
-    spread evenly over files and line numbers, so the shuffle has no hot key.
+    Comparing whole rows plans as a hash aggregate with a map-side phase, which
+    neither sorts the table nor shuffles copies of the same input split.
     """
-    return lines.dropDuplicates(list(key))
-
-
-def parsed_null_flags(parsed: DataFrame) -> list:
-    """One ``count_if(col IS NULL)`` per parsed column, named after it."""
-    return [F.count_if(F.col(c).isNull()).alias(c) for c in PARSED_COLUMNS if c in parsed.columns]
+    return lines.distinct()
 
 
 def preview_rows(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:

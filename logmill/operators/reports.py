@@ -154,7 +154,7 @@ def status_class_by_date(clean: DataFrame, status_codes: DataFrame) -> DataFrame
 def hourly_traffic_by_date(clean: DataFrame) -> DataFrame:
     return (
         clean.groupBy(F.to_date("time").alias("date"), F.hour("time").alias("hour"))
-        .agg(_requests().alias("requests"), F.sum("content_size").alias("total_bytes"))
+        .agg(_requests().alias("requests"), F.try_sum("content_size").alias("total_bytes"))
         .orderBy("date", "hour")
     )
 
@@ -177,6 +177,24 @@ def avg_daily_requests_per_host(clean: DataFrame) -> DataFrame:
     )
 
 
+def endpoint_error_ratio(clean: DataFrame) -> DataFrame:
+    """Requests per endpoint and the share answered with a client or server error (4xx or 5xx)."""
+    return (
+        clean.groupBy("endpoint")
+        .agg(_requests().alias("requests"), F.count_if(F.col("status").between(400, 599)).alias("errors"))
+        .withColumn("error_ratio", F.col("errors") / F.col("requests"))
+    )
+
+
+def hourly_unique_hosts_by_date(clean: DataFrame) -> DataFrame:
+    """Exact distinct hosts per calendar date and hour of day."""
+    return (
+        clean.groupBy(F.to_date("time").alias("date"), F.hour("time").alias("hour"))
+        .agg(F.count_distinct("host").alias("count"))
+        .orderBy("date", "hour")
+    )
+
+
 def request_method_frequency(clean: DataFrame) -> DataFrame:
     return clean.groupBy("method", "protocol").agg(_requests().alias("count")).orderBy(F.desc("count"), "method", "protocol")
 
@@ -187,7 +205,7 @@ def content_size_by_status(clean: DataFrame) -> DataFrame:
         clean.groupBy("status")
         .agg(
             _requests().alias("requests"),
-            F.sum(size).alias("total_bytes"),
+            F.try_sum(size).alias("total_bytes"),
             F.max(size).alias("max_bytes"),
         )
         .select("status", "requests", "total_bytes", (F.col("total_bytes") / F.col("requests")).alias("mean_bytes"), "max_bytes")

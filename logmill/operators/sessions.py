@@ -63,3 +63,11 @@ def host_sessions(clean: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> D
         )
         .drop("_run")
     )
+
+
+def host_session_stats(clean: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """Per host its number of visits, their mean length in seconds and their mean number of requests."""
+    seconds = F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end"))
+    return host_sessions(clean, gap_minutes).groupBy("host").agg(
+        F.count(F.lit(1)).alias("visits"), F.avg(seconds).alias("mean_visit_seconds"), F.avg("requests").alias("mean_requests")
+    )

@@ -34,6 +34,6 @@ def nth_by_count(df: DataFrame, key: str, n: int) -> DataFrame:
 def top_by_bytes(df: DataFrame, key: str, k: int) -> DataFrame:
     """The ``k`` values of ``key`` with the most response bytes, with request counts."""
     totals = df.groupBy(key).agg(
-        F.sum("content_size").alias("total_bytes"), F.count(F.lit(1)).alias("requests")
+        F.try_sum("content_size").alias("total_bytes"), F.count(F.lit(1)).alias("requests")
     )
     return totals.orderBy(F.desc("total_bytes"), F.asc(key)).limit(k)

@@ -297,6 +297,18 @@ def host_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return sessions.host_sessions(_clean(spark, base_dir))
 
 
+def host_session_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sessions.host_session_stats(_clean(spark, base_dir))
+
+
+def endpoint_error_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.endpoint_error_ratio(_clean(spark, base_dir))
+
+
+def hourly_unique_hosts_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.hourly_unique_hosts_by_date(_clean(spark, base_dir))
+
+
 def approx_daily_unique_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_daily_unique_hosts(_clean(spark, base_dir))
 

@@ -205,6 +205,18 @@ FROM (
         FROM clean WHERE host <> '' AND time IS NOT NULL)
 ) GROUP BY host, sid
 """)
+HOST_SESSION_STATS = HOST_SESSIONS.replace(
+    "SELECT host, min(time) AS session_start", "SELECT host, count(*) AS visits, avg(date_diff('second', session_start, session_end)) AS mean_visit_seconds, "
+    "avg(requests) AS mean_requests FROM (\nSELECT host, min(time) AS session_start", 1
+) + ") GROUP BY host\n"
+ENDPOINT_ERROR_RATIO = _with_clean("""
+SELECT endpoint, count(*) AS requests, count(*) FILTER (WHERE status BETWEEN 400 AND 599) AS errors,
+       CAST(count(*) FILTER (WHERE status BETWEEN 400 AND 599) AS DOUBLE) / count(*) AS error_ratio
+FROM clean GROUP BY endpoint
+""")
+HOURLY_UNIQUE_HOSTS_BY_DATE = _with_clean("""
+SELECT CAST(time AS DATE) AS date, CAST(hour(time) AS INTEGER) AS hour, count(DISTINCT host) AS count FROM clean GROUP BY 1, 2
+""")
 REJECT_QUARANTINE = f"""
 SELECT log_file, line_no, value, CASE WHEN status IS NULL THEN 'no_status' ELSE 'no_size' END AS reason
 FROM ({PARSED}) WHERE status IS NULL OR content_size IS NULL

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill import context
-from logmill.operators import audit, parse, reports
+from logmill.operators import audit, parse, reports, sessions
 from logmill.sources import sinks, tables
 
 
@@ -37,14 +37,14 @@ def rollups(clean: DataFrame) -> dict[str, DataFrame]:
     is_404 = F.col("status") == 404
     return {
         "by_status": dated.groupBy("date", F.hour("time").alias("hour"), "status").agg(
-            _n().alias("requests"), F.sum("content_size").alias("total_bytes"), F.max("content_size").alias("max_bytes")
+            _n().alias("requests"), F.try_sum("content_size").alias("total_bytes"), F.max("content_size").alias("max_bytes")
         ),
         "by_host": dated.groupBy("date", "host").agg(
-            _n().alias("requests"), F.sum("content_size").alias("total_bytes"), F.count_if(is_404).alias("not_found")
+            _n().alias("requests"), F.try_sum("content_size").alias("total_bytes"), F.count_if(is_404).alias("not_found")
         ),
         "by_endpoint": clean.groupBy("endpoint").agg(
             _n().alias("requests"),
-            F.sum("content_size").alias("total_bytes"),
+            F.try_sum("content_size").alias("total_bytes"),
             F.count_if(F.col("status") != 200).alias("non_200"),
             F.count_if(is_404).alias("not_found"),
         ),
@@ -67,13 +67,14 @@ def _status_reports(r: DataFrame, status_codes: DataFrame) -> dict[str, DataFram
         "status_frequency": reports.with_status_info(per_status, status_codes)
         .select("status", "count", "reason", "status_class")
         .orderBy("status"),
+        "distinct_status_count": per_status.agg(_n().alias("distinct_statuses")),
         "status_log_frequency": per_status.withColumn("log_count", F.ln("count")).orderBy("status"),
         "content_size_by_status": r.groupBy("status")
-        .agg(F.sum("requests").alias("requests"), F.sum("total_bytes").alias("total_bytes"), F.max("max_bytes").alias("max_bytes"))
+        .agg(F.sum("requests").alias("requests"), F.try_sum("total_bytes").alias("total_bytes"), F.max("max_bytes").alias("max_bytes"))
         .select("status", "requests", "total_bytes", (F.col("total_bytes") / F.col("requests")).alias("mean_bytes"), "max_bytes")
         .orderBy("status"),
         "hourly_traffic_by_date": r.groupBy("date", "hour")
-        .agg(F.sum("requests").alias("requests"), F.sum("total_bytes").alias("total_bytes"))
+        .agg(F.sum("requests").alias("requests"), F.try_sum("total_bytes").alias("total_bytes"))
         .orderBy("date", "hour"),
         "error_rate_by_date": r.groupBy("date")
         .agg(
@@ -96,7 +97,7 @@ def _status_reports(r: DataFrame, status_codes: DataFrame) -> dict[str, DataFram
 
 def _host_reports(r: DataFrame) -> dict[str, DataFrame]:
     per_host = r.groupBy("host").agg(
-        F.sum("requests").alias("requests"), F.sum("total_bytes").alias("total_bytes"), F.sum("not_found").alias("not_found")
+        F.sum("requests").alias("requests"), F.try_sum("total_bytes").alias("total_bytes"), F.sum("not_found").alias("not_found")
     )
     return {
         "top_hosts": _top(per_host, "host", "requests", 10),
@@ -107,6 +108,13 @@ def _host_reports(r: DataFrame) -> dict[str, DataFrame]:
         "daily_unique_hosts": r.groupBy(F.dayofmonth("date").alias("day"))
         .agg(F.count_distinct("host").alias("count"))
         .orderBy("day"),
+        "nth_host": per_host.select("host", F.col("requests").alias("count")).orderBy(F.desc("count"), "host").offset(8).limit(1),
+        "unique_hosts_total": per_host.agg(F.count("host").alias("hosts")),
+        "distinct_host_days": r.select("host", F.dayofmonth("date").alias("day")).distinct(),
+        "avg_daily_requests_per_host": r.groupBy("date")
+        .agg(F.sum("requests").alias("requests"), _n().alias("hosts"))
+        .withColumn("avg_requests", F.col("requests") / F.col("hosts"))
+        .orderBy("date"),
         "daily_unique_hosts_by_date": r.groupBy("date").agg(_n().alias("count")).orderBy("date"),
     }
 
@@ -128,6 +136,7 @@ def derived_reports(clean: DataFrame, rolled: dict[str, DataFrame], status_codes
         "content_size_stats": audit.content_size_stats(clean),
         "null_and_empty_counts": audit.null_and_empty_counts(clean),
         "request_method_frequency": reports.request_method_frequency(clean),
+        "host_sessions": sessions.host_sessions(clean),
         **_status_reports(rolled["by_status"], status_codes),
         **_host_reports(rolled["by_host"]),
         **_endpoint_reports(rolled["by_endpoint"]),

@@ -13,22 +13,10 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it has fewer splits than the session has cores.
-
-    Parquet splits at row groups, so a small table can arrive as a handful of
-    tasks while parsing is CPU-bound.  A round-robin repartition to the default
-    parallelism then costs a shuffle of that small input only; a large input
-    already has more splits than cores and is returned unchanged, unshuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_access_lines(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Collected log lines: ``value, log_file, line_no, received_at`` (or the given columns)."""
     df = spark.read.parquet(table_path(base_dir, "access_lines"))
-    return spread_small_scan(df.select(*columns) if columns else df)
+    return df.select(*columns) if columns else df
 
 
 def read_raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:

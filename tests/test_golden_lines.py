@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 
-from logmill.operators import parse
+from logmill.operators import audit, parse, reports
 from tests.conftest import lines_frame
 
 BASE = 'a.example.net - - [05/Jan/2024:10:15:30 -0400] "GET /i.html HTTP/1.0" 200 512'
@@ -85,8 +86,10 @@ def test_daylight_saving_gap_keeps_wall_clock(spark):
 
 def test_long_junk_first_token_parses_quickly(spark):
     # Made-up junk: a first token of many dotted parts with nothing after it.
-    junk = ".".join(["ab"] * 5000)
+    junk = ".".join(["ab"] * 350_000)
+    began = time.monotonic()
     rows = lines_frame(spark, [junk, junk + " x"]).transform(parse.parse_log_lines).collect()
+    assert time.monotonic() - began < 30
     assert [r.host for r in rows] == ["", junk]
 
 
@@ -97,3 +100,12 @@ def test_clean_drops_only_rows_without_status(spark):
     expected = sum(1 for _, e in CASES if e[0] is not None)
     assert clean.count() == expected
     assert clean.where("content_size IS NULL OR status IS NULL").count() == 0
+
+
+def test_sizes_near_the_limit_give_statistics(spark):
+    # Made-up lines whose sizes together exceed 64 bits.
+    line = 'a.example.com - - [01/Jul/2025:00:00:00 -0400] "GET / HTTP/1.0" 200 9000000000000000000'
+    clean = lines_frame(spark, [line, line]).transform(parse.clean_logs)
+    stats = audit.content_size_stats(clean).first()
+    assert (stats.mean_content_size, stats.std_content_size, stats.count_content_size) == (9e18, 0.0, 2)
+    assert reports.content_size_by_status(clean).first().total_bytes is None

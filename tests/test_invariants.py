@@ -77,7 +77,7 @@ def test_report_index_lists_every_report(spark, data_dir):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_reports_from_rollups_equal_direct_reports(spark, data_dir, scale):
-    from logmill.operators import audit, reports
+    from logmill.operators import audit, reports, sessions
     from logmill.plans import report
     from logmill.sources import tables
 
@@ -101,6 +101,12 @@ def test_reports_from_rollups_equal_direct_reports(spark, data_dir, scale):
         "not_found_by_hour": reports.not_found_by_hour(clean),
         "not_found_by_date": reports.not_found_by_day(clean, by="date"),
         "not_found_by_date_hour": reports.not_found_by_date_hour(clean),
+        "distinct_status_count": reports.distinct_status_count(clean),
+        "nth_host": reports.nth_host(clean),
+        "unique_hosts_total": reports.unique_hosts_total(clean),
+        "distinct_host_days": reports.distinct_host_days(clean),
+        "avg_daily_requests_per_host": reports.avg_daily_requests_per_host(clean),
+        "host_sessions": sessions.host_sessions(clean),
         "top_hosts": reports.top_hosts(clean),
         "top_hosts_by_bytes": reports.top_hosts_by_bytes(clean),
         "top_not_found_hosts": reports.top_not_found_hosts(clean),

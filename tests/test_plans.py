@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from logmill.operators import quality
 from logmill.plans import jobs
+from logmill.sources import tables
 
 
 def plan(df) -> str:
@@ -32,3 +34,12 @@ def test_only_the_python_formatter_uses_python(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     assert "ArrowEvalPython" in plan(jobs.apply_scalar_udf(spark, base))
     assert "EvalPython" not in plan(jobs.parse_event_time(spark, base))
+
+
+def test_scans_are_not_dealt_out_before_parsing(spark, data_dir):
+    assert "RoundRobin" not in plan(jobs.top_not_found_endpoints(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_copies_are_dropped_without_a_sort(spark, data_dir):
+    lines = tables.read_access_lines(spark, os.path.join(data_dir, "sf0.001"))
+    assert "SortAggregate" not in plan(quality.drop_resent_lines(lines))

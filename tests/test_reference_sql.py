@@ -28,6 +28,9 @@ PAIRS = {
     "preview_pattern": sql.PREVIEW_PATTERN,
     "find_all_matches": sql.FIND_ALL_MATCHES,
     "host_time_parts": sql.HOST_TIME_PARTS,
+    "host_session_stats": sql.HOST_SESSION_STATS,
+    "endpoint_error_ratio": sql.ENDPOINT_ERROR_RATIO,
+    "hourly_unique_hosts_by_date": sql.HOURLY_UNIQUE_HOSTS_BY_DATE,
     "null_line_count": sql.NULL_LINE_COUNT,
     "incomplete_rows": sql.INCOMPLETE_ROWS,
     "lines_missing_status": sql.LINES_MISSING_STATUS,
