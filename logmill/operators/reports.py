@@ -211,3 +211,14 @@ def content_size_by_status(clean: DataFrame) -> DataFrame:
         .select("status", "requests", "total_bytes", (F.col("total_bytes") / F.col("requests")).alias("mean_bytes"), "max_bytes")
         .orderBy("status")
     )
+
+
+def daily_report(clean: DataFrame) -> DataFrame:
+    """Requests, distinct hosts, bytes, 404s and non-200s per calendar date; requests without a time share date NULL."""
+    return clean.groupBy(F.to_date("time").alias("date")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("host").alias("hosts"),
+        F.sum(F.col("content_size").cast("decimal(38,0)")).alias("total_bytes"),
+        F.count_if(F.col("status") == 404).alias("not_found"),
+        F.count_if(F.col("status") != 200).alias("non_200"),
+    )

@@ -4,13 +4,11 @@ A per-host window over raw requests would put every request of a hot host
 (a proxy can send a third of all traffic) into one task.  Instead the work is
 bounded by the clock, not by the data volume:
 
-1. Requests collapse to one row per (host, second) with a count - a two-phase
-   aggregate, so a hot host shrinks map-side.
-2. Sessions are cut inside each (host, calendar day) with a window; a day has
-   at most 86,400 distinct seconds, whatever the traffic.
-3. A day's sessions touch the neighbouring days only at its first and last
-   session, so a second window per host runs over the per-day sessions - at
-   most one per gap-length of the clock - and merges those closer than the gap.
+1. The clock is divided into slots as long as the gap.  Requests of a host in
+   one slot always belong to the same visit, so they collapse to a single row -
+   a two-phase aggregate, which shrinks a hot host map-side.
+2. One window per host runs over its slots, at most one row per gap length of
+   the clock, and starts a visit where the wait since the slot before is longer.
 """
 
 from __future__ import annotations
@@ -41,20 +39,14 @@ def host_sessions(clean: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> D
     after the previous one continues the visit; equal times stay together.
     """
     gap = _gap(gap_minutes)
-    per_second = (
+    second = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("time"))
+    slots = (
         clean.where((F.col("host") != "") & F.col("time").isNotNull())
-        .groupBy("host", "time")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("day", F.to_date("time"))
-    )
-    daily = (
-        _cut(per_second.withColumn("end", F.col("time")), ["host", "day"], "time", "end", gap)
-        .groupBy("host", "day", "_run")
-        .agg(F.min("time").alias("start"), F.max("time").alias("end"), F.sum("n").alias("n"))
-        .drop("_run")
+        .groupBy("host", F.floor(second / max(1, 60 * int(gap_minutes))).alias("slot"))
+        .agg(F.min("time").alias("start"), F.max("time").alias("end"), F.count(F.lit(1)).alias("n"))
     )
     return (
-        _cut(daily, ["host"], "start", "end", gap)
+        _cut(slots, ["host"], "start", "end", gap)
         .groupBy("host", "_run")
         .agg(
             F.min("start").alias("session_start"),

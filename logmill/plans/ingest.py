@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from logmill.operators import parse, reports
 from logmill.sources import sinks
 from logmill.sources.text import read_landing_folder
 from logmill.streaming import jobs as stream_jobs
@@ -22,6 +23,17 @@ def ingest_log_files(spark: SparkSession, landing_dir: str, table_dir: str) -> D
     return sinks.read_table(spark, table_dir)
 
 
+def report_log_files(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+    """From a folder of plain and gzip log files to a daily report.
+
+    Writes the clean event table to ``out_dir/clean`` and the report to
+    ``out_dir/daily_report``, and returns the report as stored.
+    """
+    clean = parse.clean_logs(read_landing_folder(spark, landing_dir).select("value"))
+    clean = sinks.read_table(spark, sinks.write_table(clean, f"{out_dir}/clean"))
+    return sinks.read_table(spark, sinks.write_table(reports.daily_report(clean), f"{out_dir}/daily_report"))
+
+
 def start_incremental_ingest(
     spark: SparkSession,
     landing_dir: str,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logmill import context
 from logmill.functions import patterns as P
 from logmill.functions.clock import format_clf_time
-from logmill.operators import approx, audit, parse, quality, reports, search, sessions, udf
+from logmill.operators import approx, audit, parse, quality, rates, referrers, reports, search, sessions, udf
 from logmill.plans import report
 from logmill.sources import sinks, tables
 
@@ -325,3 +325,23 @@ def approx_content_size_quantiles(spark: SparkSession, base_dir: str) -> DataFra
 def web_traffic_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean once, write every report from the stored clean table, return the report index."""
     return report.web_traffic_report(spark, base_dir)
+
+
+def host_peak_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most requests each host sent within any sixty seconds."""
+    return rates.host_peak_rate(_clean(spark, base_dir))
+
+
+def unusual_traffic_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every hour's requests against the same hour on the seven days before."""
+    return rates.unusual_traffic_hours(_clean(spark, base_dir))
+
+
+def top_referrers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty most frequent referrers and user agents of the combined-format log."""
+    return referrers.top_referrers(tables.read_table_named(spark, base_dir, "combined_lines").select("value"))
+
+
+def broken_link_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pages that link to missing ones, from the combined-format log."""
+    return referrers.broken_link_sources(tables.read_table_named(spark, base_dir, "combined_lines").select("value"))
