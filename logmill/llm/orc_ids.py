@@ -87,7 +87,8 @@ def read_token_ids(spark: SparkSession, path: str, doc_ids: list[int] | None = N
     if doc_ids is not None:
         rows = rows.where(F.col("doc_id").isin(doc_ids))
     start = (F.col("before") + F.col("start_in_part")).alias("start")
-    return rows.join(starts, "part").select("doc_id", start, "n_tokens", "ids")
+    # One row per written file, so the ids themselves need not be shuffled for this join.
+    return rows.join(F.broadcast(starts), "part").select("doc_id", start, "n_tokens", "ids")
 
 
 def with_checksum(df: DataFrame) -> DataFrame:
