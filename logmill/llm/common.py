@@ -24,6 +24,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def whole_rows(df: DataFrame, *keys: Column) -> DataFrame:
+    """The given key columns and every row of ``df`` as one column ``row``.
+
+    However the columns of ``df`` are named, they then clash with no column
+    joined to them; ``select("row.*")`` brings them back.
+    """
+    return df.select(*keys, F.struct(*(F.col(f"`{c.replace('`', '``')}`") for c in df.columns)).alias("row"))
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{BLANKS}]+")), F.lit(0)).cast("long")

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmill.llm.common import stored, word_count
+from logmill.llm.common import stored, whole_rows, word_count
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -49,8 +49,8 @@ def mix_sources(
 ) -> DataFrame:
     """How much of each document the mix takes, in the order in which the mix sends them.
 
-    ``docs`` has unique ``doc_id``, ``text`` and ``source``; other columns are
-    ignored.  Returns ``doc_id, size, source_size, target, taken,
+    ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored
+    and rows that repeat a ``doc_id`` are queued each.  Returns ``doc_id, size, source_size, target, taken,
     virtual_finish``: ``taken`` counts words and exceeds ``size`` when a
     document is sent again.  The document at which a source's target is reached
     is taken in part.  NULL texts have size 0 and NULL is a source of its own.
@@ -61,7 +61,7 @@ def mix_sources(
     buckets = max(1, math.isqrt(sizes.count()))
     shuffled = sizes.withColumn("at", F.xxhash64("doc_id", F.lit(seed)))
     shuffled = shuffled.withColumn("bucket", F.pmod("at", F.lit(buckets))).repartition("bucket")
-    queue = Window.partitionBy("bucket", "source").orderBy("at", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    queue = Window.partitionBy("bucket", "source").orderBy("at", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     queued = shuffled.withColumn("within", F.coalesce(F.sum("size").over(queue), F.lit(0)))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = shuffled.groupBy("source", "bucket").agg(F.sum("size").alias("n"))
@@ -81,10 +81,11 @@ def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents of a mix, whole, repeated as often as it takes them.
 
     A document that the budget cuts stays if at least half of it was taken;
-    one without words costs nothing and stays once.
+    one without words costs nothing and stays once.  Rows that share a
+    ``doc_id``, or have none, are repeated equally often.
     """
-    times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size")).cast("int"))
-    copies = mix.select(F.col("doc_id").alias("taken_id"), times.alias("times")).where("times > 0")
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    repeated = F.explode(F.sequence(F.lit(1), F.col("times"))).alias("time")
-    return docs.join(copies, F.col("doc_id") == F.col("taken_id")).select(*columns, repeated).drop("time")
+    size, taken = F.sum("size"), F.sum("taken")
+    times = F.when(size == 0, 1).otherwise(F.round(F.try_divide(taken, size)).cast("int"))
+    copies = mix.groupBy(F.col("doc_id").alias("taken_id")).agg(times.alias("times")).where("times > 0")
+    taken_rows = whole_rows(docs, F.col("doc_id")).join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    return taken_rows.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

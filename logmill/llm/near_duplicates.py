@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmill.llm.common import stored
@@ -235,13 +235,21 @@ def _tiles(nodes: DataFrame, percent: int) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per document its group of near duplicates: ``doc_id, n_shingles, component_id``.
 
-    ``docs`` has unique ``doc_id`` and ``text``; other columns are ignored.
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.
     ``component_id`` is the smallest ``doc_id`` reachable over links, the
     document's own when it has none.  A NULL text or one without words has no
-    shingles and links with nothing.  An empty table gives no rows.
+    shingles and links with nothing.  Rows that share a ``doc_id`` are one
+    document, linked with all that any of their texts links with; rows without
+    one link with nothing and have no ``component_id``.  An empty table gives
+    no rows.
     """
+    nameless = docs.where("doc_id is null")
+    docs = docs.where("doc_id is not null")
     found = stored(candidate_keys(docs, width, percent), "shingle_keys")
     classes = found.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("node"))
+    classed = found.select("doc_id", "n_shingles", "digest").join(classes, ["digest", "n_shingles"], "left")
+    least = F.min("node").over(Window.partitionBy("doc_id"))
+    same_id = classed.select(F.col("node").alias("a"), least.alias("b")).where("a != b")
     keyed = found.where(F.size("keys") > 0).join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     keys = stored(keyed.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key")), "node_keys")
     first = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -264,10 +272,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     texts = docs.select("doc_id", "text").join(tiles.withColumnRenamed("node", "doc_id"), "doc_id")
     members = texts.mapInArrow(sets, "node long, tiles array<string>, shingles binary")
     links = members.select("node", "shingles", F.explode("tiles").alias("tile")).groupBy("tile").applyInArrow(verify, "a long, b long")
-    groups = connected_components(links)
-    return (
-        found.select("doc_id", "n_shingles", "digest")
-        .join(classes, ["digest", "n_shingles"], "left")
-        .join(groups, "node", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
-    )
+    groups = connected_components(links.union(same_id))
+    component = F.coalesce("component", "node", "doc_id").alias("component_id")
+    named = classed.join(groups, "node", "left").select("doc_id", "n_shingles", component)
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = pa.array([len(s) for s in shingle_sets(batch.column("text"), width)], pa.int64())
+            nobody = pa.nulls(len(n), pa.int64())
+            yield pa.RecordBatch.from_arrays([nobody, n, nobody], names=["doc_id", "n_shingles", "component_id"])
+
+    return named.union(nameless.select("text").mapInArrow(sizes, "doc_id long, n_shingles long, component_id long"))

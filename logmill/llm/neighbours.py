@@ -99,7 +99,7 @@ def search_tree(tree: dict[str, np.ndarray], queries: np.ndarray, k: int, longes
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     v = F.col("embedding").cast("array<double>")
-    rows = vectors.select("vec_id", v.alias("v")).where("v is not null")
+    rows = vectors.select("vec_id", v.alias("v")).where("v is not null and vec_id is not null")
     return rows.where(F.forall("v", finite) & F.exists("v", lambda x: x != 0))
 
 
@@ -108,10 +108,11 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each query its ``k`` nearest rows of ``vectors`` by inner product, itself excluded.
 
-    Both frames have unique ``vec_id`` and ``embedding``.  Returns ``query_id,
+    Both frames have ``vec_id`` and ``embedding``.  Returns ``query_id,
     rank, vec_id, score``, nearest first and ties to the smaller ``vec_id``.
     Vectors that are NULL, zero or hold a NULL or a non-finite number take no
-    part; vectors of different lengths never meet.
+    part, nor do those without a ``vec_id``; vectors of different lengths never
+    meet.  Rows that repeat a ``vec_id`` count once, with the least vector.
     """
     rows = _usable(vectors)
     n, longest = rows.agg(F.count("*"), F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))).first()
@@ -123,17 +124,25 @@ def nearest_neighbours(
         flat = column.combine_chunks()
         return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
+    def once(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        ids, v = group.column("vec_id").to_numpy(), matrix(group.column("v"))
+        if len(np.unique(ids)) < len(ids):
+            order = np.lexsort((*v.T[::-1], ids))
+            first = np.append(True, np.diff(ids[order]) != 0)
+            ids, v = ids[order][first], v[order][first]
+        return ids, v
+
     def build(group: pa.Table) -> pa.Table:
         out = io.BytesIO()
-        np.savez(out, **build_tree(group.column("vec_id").to_numpy(), matrix(group.column("v")), longest))
+        np.savez(out, **build_tree(*once(group), longest))
         return pa.table({"size": group.column("size")[:1], "shard": group.column("shard")[:1], "tree": pa.array([out.getvalue()], pa.binary())})
 
     def search(trees: pa.Table, wanted: pa.Table) -> pa.Table:
         if not len(trees) or not len(wanted):
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        query_ids = wanted.column("vec_id").to_numpy()
+        query_ids, queries_there = once(wanted)
         tree = dict(np.load(io.BytesIO(trees.column("tree")[0].as_py())))
-        found = search_tree(tree, matrix(wanted.column("v")), k + 1, longest, factor)  # one more, for the query itself
+        found = search_tree(tree, queries_there, k + 1, longest, factor)  # one more, for the query itself
         real = np.isfinite(found.scores) & (found.ids != query_ids[:, None])
         return pa.table({"query_id": np.repeat(query_ids, real.sum(axis=1)), "vec_id": found.ids[real], "score": found.scores[real]})
 

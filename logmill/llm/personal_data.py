@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmill.llm.common import BLANKS, stored
+from logmill.llm.common import BLANKS, stored, whole_rows
 
 KINDS = ("email", "ip", "card", "phone", "id")
+# Spans belong to a text, not just to an id: rows may repeat an id with another text or lack one.
+TEXT_KEY = ("doc_id", "text_hash")
 # A match may start where the last one ended or where its run of characters starts; possessive
 # quantifiers keep the search linear on long runs.
 PATTERNS = {
@@ -67,22 +69,23 @@ def _valid(kind: Column, value: Column) -> Column:
 def format_matches(docs: DataFrame) -> DataFrame:
     """Valid matches of the four formats, and words with enough digits as candidates of kind ``id``.
 
-    Columns: ``doc_id, kind`` (number in ``KINDS``), ``start, end`` in
-    characters, ``value, context``.
+    Columns: ``doc_id, text_hash, kind`` (number in ``KINDS``), ``start, end``
+    in characters, ``value, context``.  Repeated rows are searched once.
     """
     text = F.col("text")
     every = F.flatten(F.array_compact(F.array(*(_matches(text, k) for k in KINDS))))
-    rows = docs.where(text.rlike("[0-9@]")).select("doc_id", F.inline(every))
-    in_order = Window.partitionBy("doc_id", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    rows = docs.where(text.rlike("[0-9@]")).select("doc_id", F.xxhash64(text).alias("text_hash"), F.inline(every))
+    rows = rows.repartition(*TEXT_KEY).dropDuplicates([*TEXT_KEY, "kind", "nth"])
+    in_order = Window.partitionBy(*TEXT_KEY, "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("value")).over(in_order)
-    placed = rows.select("doc_id", "kind", (end - F.length("value")).alias("start"), end.alias("end"), "value", "context")
+    placed = rows.select(*TEXT_KEY, "kind", (end - F.length("value")).alias("start"), end.alias("end"), "value", "context")
     return placed.where(_valid(F.col("kind"), F.col("value")))
 
 
 def _free_candidates(found: DataFrame) -> DataFrame:
     """Mark each row with ``known``: whether it is a format match or overlaps one."""
     base = F.col("kind") < KINDS.index("id")
-    order = Window.partitionBy("doc_id").orderBy("start", "kind")
+    order = Window.partitionBy(*TEXT_KEY).orderBy("start", "kind")
     so_far = F.max(F.when(base, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
     next_one = F.min(F.when(base, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
     overlaps = F.coalesce(so_far > F.col("start"), F.lit(False)) | F.coalesce(next_one < F.col("end"), F.lit(False))
@@ -91,7 +94,7 @@ def _free_candidates(found: DataFrame) -> DataFrame:
 
 
 def discover_identifiers(found: DataFrame, rounds: int = 2, trust: float = 0.5, support: int = 3) -> DataFrame:
-    """Candidates that trusted contexts vouch for: ``doc_id, kind, start, end``.
+    """Candidates that trusted contexts vouch for: ``doc_id, text_hash, kind, start, end``.
 
     ``found`` has the columns of :func:`format_matches` and ``known``.  A
     context's confidence is the mean score of the different values behind it,
@@ -109,47 +112,54 @@ def discover_identifiers(found: DataFrame, rounds: int = 2, trust: float = 0.5,
         values = edges.join(trusted, "context").groupBy("value").agg(F.max("confidence").alias("confidence"))
         scored = edges.join(values, "value", "left").withColumn("score", F.greatest("seed", F.coalesce("confidence", F.lit(0.0)))).drop("confidence")
     new = candidates.where(~F.col("known")).join(values, "value", "left_semi")
-    return new.select("doc_id", "kind", "start", "end")
+    return new.select(*TEXT_KEY, "kind", "start", "end")
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
-    """Every span of personal data: ``doc_id, kind, start, end``.
+    """Every span of personal data: ``doc_id, text_hash, kind, start, end, order``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Offsets
     count characters and ``end`` is exclusive.  Texts that are NULL, empty or
-    without digits and ``@`` have no spans.
+    without digits and ``@`` have no spans.  Repeated rows have their spans once
+    here and each of them in what is made from the spans.
     """
     found = stored(_free_candidates(format_matches(docs)), "identifiers")
-    base = found.where(F.col("kind") < KINDS.index("id")).select("doc_id", "kind", "start", "end")
+    base = found.where(F.col("kind") < KINDS.index("id")).select(*TEXT_KEY, "kind", "start", "end")
     named = F.get(F.array(*map(F.lit, KINDS)), F.col("kind"))
     return base.union(discover_identifiers(found)).withColumn("order", F.col("kind")).withColumn("kind", named)
 
 
+def _same_text() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash"))
+
+
 def summarise_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Per document the number of spans of each format, their checksum and all spans as text."""
     written = F.concat_ws(":", "kind", "start", "end")
     item = F.struct("start", "order", written.alias("text"))
     listed = lambda items: F.array_join(F.transform(F.sort_array(items), lambda x: x["text"]), ",")
     base = F.col("order") < KINDS.index("id")
-    lists = spans.groupBy("doc_id").agg(
+    lists = spans.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash")).agg(
         *(F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in KINDS[:4]),
         listed(F.collect_list(F.when(base, item))).alias("base"), listed(F.collect_list(item)).alias("spans"),
     )
-    return docs.select("doc_id").join(lists, "doc_id", "left").select(
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash")).join(lists, _same_text(), "left").select(
         "doc_id", *(F.coalesce(f"n_{k}", F.lit(0)).cast("long").alias(f"n_{k}") for k in KINDS[:4]),
         F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"),
     )
 
 
 def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Replace each span in ``text`` by its kind in brackets; overlapping spans become one."""
-    order = Window.partitionBy("doc_id").orderBy("start", "order")
+    """Replace each span in ``text`` by its kind in brackets; overlapping spans become one.
+
+    All rows and columns of ``docs`` stay, whatever their names.
+    """
+    order = Window.partitionBy(*TEXT_KEY).orderBy("start", "order")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     apart = spans.withColumn("new", F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int"))
     apart = apart.withColumn("run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = apart.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("kind", F.struct("start", "order")).alias("kind"))
-    cuts = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("cuts"))
-    cuts = cuts.withColumnsRenamed({"doc_id": "cut_id"})
+    runs = apart.groupBy(*TEXT_KEY, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("kind", F.struct("start", "order")).alias("kind"))
+    cuts = runs.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash")).agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("cuts"))
     # Four bytes a character make every cut direct instead of a search from the start of the text.
     piece = lambda wide, a, b: F.decode(F.substring(wide, (4 * a + 1).cast("int"), (4 * (b - a)).cast("int")), "UTF-32")
     since = lambda all_cuts, i: F.when(i == 0, F.lit(0).cast("long")).otherwise(F.get(all_cuts, i - 1)["end"])
@@ -158,8 +168,10 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
     rest = lambda wide: piece(wide, F.element_at("cuts", -1)["end"], F.octet_length(wide) / 4)
     cut_text = _with(
-        F.encode("text", "UTF-32"),
+        F.encode("row.text", "UTF-32"),
         lambda wide: F.concat(_with(F.col("cuts"), lambda c: F.array_join(kept(wide, c), "")), rest(wide)),
     )
-    columns = [F.when(F.col("cuts").isNull(), F.col("text")).otherwise(cut_text).alias("text") if c == "text" else docs[c] for c in docs.columns]
-    return docs.join(cuts, docs["doc_id"] == F.col("cut_id"), "left").select(*columns)
+    text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(cut_text)
+    columns = [(text if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns]
+    rows = whole_rows(docs, F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return rows.join(cuts, _same_text(), "left").select(*columns)

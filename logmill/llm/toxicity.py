@@ -119,6 +119,8 @@ def learn_lexicon(labelled: list[tuple[str, int]], ratio: float = 20.0, cover: i
 
 def _calibrated(lexicon: Lexicon, labelled: list[tuple[str, int]]) -> Lexicon:
     """Learn exception phrases and the clean level from the same texts, and set the threshold that separates them best."""
+    if not lexicon.weights:
+        return lexicon
     found = lexicon.automaton()
     phrases: tuple[Counter, Counter] = (Counter(), Counter())
     for text, toxic in labelled:
@@ -141,15 +143,19 @@ def _calibrated(lexicon: Lexicon, labelled: list[tuple[str, int]]) -> Lexicon:
         right += 1 - 2 * toxic
         if right > best and y > x:
             best, lexicon.threshold = right, x + min(1.0, (y - x) / 2)
+    lexicon.threshold = max(0.1, lexicon.threshold)  # a text without a term is never toxic
     return lexicon
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, most: int = 1500) -> list[tuple[str, int]]:
-    """Texts and labels of at most ``most`` documents of each label, spread evenly by a hash of ``doc_id``."""
+    """Texts and labels of at most ``most`` documents of each label, spread evenly by a hash of ``doc_id``.
+
+    Rows without a ``doc_id``, a text or a label are no examples.
+    """
     picked = [labels.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for t in (0, 1)]
     chosen = picked[0].union(picked[1]).select(F.col("doc_id").alias("labelled_id"), "toxic")
     # Long texts repeat their vocabulary: the set of words of a text is all that learning needs.
-    rows = docs.where("text is not null").join(chosen, F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "toxic")
+    rows = docs.select("doc_id", "text").where("text is not null").join(chosen, F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "toxic")
     return [(r["text"], r["toxic"]) for r in rows.orderBy("doc_id").toLocalIterator()]
 
 
@@ -173,6 +179,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 def drop_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The rows of ``docs`` whose text scores below 0.5, with all their columns."""
     place = docs.columns.index("text")
+    plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))  # any name will do for the columns of docs
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = lexicon.automaton()
@@ -180,4 +187,4 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             texts = (t for at in range(0, batch.num_rows, 256) for t in batch.column(place).slice(at, 256).to_pylist())
             yield batch.filter(pa.array([lexicon.score(t or "", found) < 0.5 for t in texts], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return plain.mapInArrow(keep, plain.schema).toDF(*docs.columns)

@@ -23,13 +23,15 @@ from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.llm.common import stored
 
 CAPTURES = "url_key string, page_id long, file string, offset long, length long"
 BLOCK_LINES = 256
+# Stands for a missing page_id in records and index; below every real one.
+_NO_ID = -(1 << 63)
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -74,16 +76,21 @@ def parse_record(member: bytes) -> dict:
     }
 
 
+def _page_id() -> Column:
+    return F.coalesce("page_id", F.lit(_NO_ID)).alias("page_id")
+
+
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write a record per page into WARC files below ``path``; returns where each record lies.
 
     ``pages`` has unique ``page_id``, ``url`` and ``html``; NULL html is an
     empty payload and other columns are ignored.  Of pages with equal payloads
     of at least ``least_bytes`` bytes, the one with the largest ``page_id`` is
-    stored and the others refer to it.
+    stored and the others refer to it.  Pages without a ``page_id`` are archived
+    too; of rows that repeat ``page_id`` and ``url`` a lookup finds one.
     """
     html = F.coalesce("html", F.lit(""))
-    pages = pages.select("page_id", "url", html.alias("html"), F.sha1(F.encode(html, "UTF-8")).alias("sha1"))
+    pages = pages.select(_page_id(), "url", html.alias("html"), F.sha1(F.encode(html, "UTF-8")).alias("sha1"))
     latest = pages.where(F.octet_length("html") >= least_bytes).groupBy("sha1").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
     latest = latest.where("n > 1").drop("n")  # a lone payload is its own original
 
@@ -206,7 +213,8 @@ def find_captures(spark: SparkSession, shards: DataFrame, wanted: DataFrame) ->
         "page_id": pa.int64(), "record_type": pa.string(), "refers_to": pa.int64(), "payload_digest": pa.string(),
         "payload_bytes": pa.int64(), "payload": pa.binary(),
     })
-    located = wanted.select("page_id", "url").mapInArrow(locate, "nth int, url_key string, page_id long").where("nth >= 0")
-    return located.repartition("nth").sortWithinPartitions("nth", "url_key", "page_id").mapInArrow(
+    located = wanted.select(_page_id(), "url").mapInArrow(locate, "nth int, url_key string, page_id long").where("nth >= 0")
+    found = located.repartition("nth").sortWithinPartitions("nth", "url_key", "page_id").mapInArrow(
         read, "page_id long, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
     )
+    return found.withColumn("page_id", F.nullif("page_id", F.lit(_NO_ID)))

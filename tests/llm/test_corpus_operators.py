@@ -202,6 +202,58 @@ def test_neighbours_equal_brute_force(spark):
         assert [round(r.score, 9) for r in mine] == [round(score[i], 9) for i in best]
 
 
+@pytest.fixture(scope="module")
+def odd(spark):
+    """Made-up rows: without an id, repeated whole, repeating an id with another text, and with columns named like those of joined tables."""
+    names = ["of", "hash", "cuts", "taken_id", "times", "labelled_id", "toxic", "component_id", "a.b"]
+    mail, ip = "one two three four five six seven x@a.example", "this text has 192.0.2.77 in it and no more"
+    rows = [(None, mail), (None, None), (1, mail), (1, mail), (2, ip), (2, mail + " end"), (3, ""), (4, mail), (5, ip)]
+    schema = "doc_id long, text string, lang string, source string, " + ", ".join(f"`{n}` int" for n in names)
+    return spark.createDataFrame([(*r, None, "s", *range(len(names))) for r in rows], schema).repartition(3)
+
+
+def test_odd_rows_have_defined_groups(odd):
+    rows = near_duplicates.near_duplicate_groups(odd).collect()
+    # Both texts of document 2 make it one node: it links with 1 and 4 by the one and with 5 by the other.
+    assert sorted((r.doc_id or 0, r.component_id) for r in rows if r.n_shingles) == [(0, None), (1, 1), (1, 1), (2, 1), (2, 1), (4, 1), (5, 1)]
+    assert all(r.component_id is None for r in rows if r.doc_id is None) and len(rows) == odd.count()
+
+
+def test_odd_rows_keep_their_own_personal_data(odd):
+    spans = personal_data.personal_spans(odd)
+    got = sorted((r.doc_id or 0, r.spans) for r in personal_data.summarise_spans(odd, spans).collect())
+    mail, ip = "email:34:45", "ip:14:24"
+    assert got == sorted([(0, mail), (0, ""), (1, mail), (1, mail), (2, ip), (2, mail), (3, ""), (4, mail), (5, ip)])
+    redacted = personal_data.redact(odd, spans)
+    assert redacted.columns == odd.columns and redacted.where("text like '%[EMAIL]%'").count() == 5
+
+
+def test_every_stage_takes_odd_rows(spark, odd, none, scratch):
+    labels = [(1, 0, 1), (2, 0, 0), (None, 0, 1), (3, None, None)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, odd, scratch)
+        assert after.columns == odd.columns and stage(spark, none, scratch).count() == 0
+        kept[name] = sorted((r.doc_id or 0, r.text or "") for r in after.collect())
+    rows = sorted((r.doc_id or 0, r.text or "") for r in odd.collect())
+    assert kept["toxicity"] == rows  # too few examples to learn a term from
+    assert [d for d, _ in kept["near_duplicates"]] == [0, 0, 1, 3]
+    assert len(kept["personal_data"]) == len(rows) and {d for d, _ in kept["mixing"]} == {d for d, _ in rows}
+    last = corpus_pipeline.STAGES[-1][1]
+    assert last(spark, odd, scratch).count() == len(rows) and last(spark, none, scratch).count() == 0
+
+
+def test_odd_pages_and_vectors(spark, scratch):
+    pages = spark.createDataFrame([(None, "http://a.example", "x"), (1, None, "x"), (1, None, "x"), (2, "http://a.example", "y")], "page_id long, url string, html string")
+    found = warc.find_captures(spark, warc.write_index(warc.write_archives(pages, f"{scratch}/w"), f"{scratch}/i"), pages).collect()
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to) for r in found) == [(0, "revisit", 1), *[(1, "response", None)] * 2, (2, "response", None)]
+    rows = [(None, [9.0, 9.0]), (0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [1.0, 1.0]), (1, [5.0, 5.0]), (2, [3.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 0")).collect()
+    assert [tuple(r) for r in got] == [(0, 1, 1, 3.0)]
+
+
 def test_pipeline_keeps_columns_and_packs(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{base}/documents.parquet")
