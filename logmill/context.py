@@ -1,14 +1,12 @@
 """Where jobs keep the tables, exports and stream progress they write.
 
 Jobs write into the shared folder the cluster names in ``spark.checkpoint.dir``
-so that written tables and streaming checkpoints outlive any one executor.
-The setting is read from the session; only a local session without it gets a
-private folder, which keeps tests self-contained.
+so that written tables and streaming checkpoints outlive any one executor.  A
+session without that setting can name one with ``SparkContext.setCheckpointDir``.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,14 +16,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The shared working folder of this session, without a trailing slash."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="logmill-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
     return root.rstrip("/")
 
 

@@ -17,6 +17,8 @@ from logmill.operators import approx, audit, parse, quality, rates, referrers, r
 from logmill.plans import report
 from logmill.sources import sinks, tables
 
+LINE_COLUMNS = ("value", "log_file", "line_no", "received_at")
+
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_raw_lines(spark, base_dir)
@@ -27,31 +29,40 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Tables -------------------------------------------------------------------
+# These jobs write to ``out_dir``, which must not exist yet, or to a new folder
+# under the session's shared one.
 
 
-def clean_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
+def clean_access_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean event table and return it as stored."""
-    path = sinks.write_table(_clean(spark, base_dir), context.new_run_dir(spark, "clean_access_log"))
+    path = sinks.write_table(_clean(spark, base_dir), out_dir or context.new_run_dir(spark, "clean_access_log"))
     return sinks.read_table(spark, path)
 
 
-def reject_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+def reject_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the quarantine table of dropped and repaired lines and return it as stored."""
     rejects = quality.reject_quarantine(tables.read_access_lines(spark, base_dir, ("log_file", "line_no", "value")))
-    path = sinks.write_table(rejects, context.new_run_dir(spark, "reject_quarantine"))
+    path = sinks.write_table(rejects, out_dir or context.new_run_dir(spark, "reject_quarantine"))
     return sinks.read_table(spark, path)
 
 
-def drop_resent_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def drop_resent_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the line table with re-sent copies removed and return it as stored."""
-    lines = tables.read_access_lines(spark, base_dir, ("value", "log_file", "line_no", "received_at"))
-    path = sinks.write_table(quality.drop_resent_lines(lines), context.new_run_dir(spark, "drop_resent_lines"))
+    lines = tables.read_access_lines(spark, base_dir, LINE_COLUMNS)
+    path = sinks.write_table(quality.drop_resent_lines(lines), out_dir or context.new_run_dir(spark, "drop_resent_lines"))
     return sinks.read_table(spark, path)
 
 
-def export_clean_json(spark: SparkSession, base_dir: str) -> DataFrame:
+def archive_raw_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive the raw lines as JSON text and return every stored line beside the values it holds."""
+    lines = tables.read_access_lines(spark, base_dir, LINE_COLUMNS)
+    path = sinks.write_json(lines, out_dir or context.new_run_dir(spark, "archive_raw_log"))
+    return sinks.read_json_text(spark, path, lines.schema)
+
+
+def export_clean_json(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the clean table as JSON lines into a new folder and read it back typed."""
-    path = sinks.write_json(_clean(spark, base_dir), context.new_run_dir(spark, "export_clean_json"))
+    path = sinks.write_json(_clean(spark, base_dir), out_dir or context.new_run_dir(spark, "export_clean_json"))
     return sinks.read_json(spark, path, parse.CLEAN_SCHEMA)
 
 
@@ -60,9 +71,9 @@ def export_clean_json(spark: SparkSession, base_dir: str) -> DataFrame:
 CLEAN_CSV_NULL = " "
 
 
-def export_clean_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+def export_clean_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the clean table as CSV with a header into a new folder and read it back typed."""
-    path = sinks.write_csv(_clean(spark, base_dir), context.new_run_dir(spark, "export_clean_csv"), null_value=CLEAN_CSV_NULL)
+    path = sinks.write_csv(_clean(spark, base_dir), out_dir or context.new_run_dir(spark, "export_clean_csv"), null_value=CLEAN_CSV_NULL)
     return sinks.read_csv(spark, path, parse.CLEAN_SCHEMA, null_value=CLEAN_CSV_NULL)
 
 

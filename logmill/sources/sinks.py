@@ -8,6 +8,7 @@ timestamps and wide integers come back typed instead of inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV options that keep '' apart from NULL and keep every character: quotes
@@ -15,15 +16,24 @@ from pyspark.sql.types import StructType
 CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\\N"}
 CSV_WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# By default JSON keeps only milliseconds.
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write JSON lines, one object per row; NULL fields are left out."""
-    df.write.mode(mode).json(path)
+    df.write.mode(mode).options(**JSON_OPTIONS).json(path)
     return path
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
+
+
+def read_json_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every stored line as text in the column ``stored``, followed by the values it holds."""
+    stored = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "stored")
+    return stored.select("stored", F.from_json("stored", schema, JSON_OPTIONS).alias("row")).select("stored", "row.*")
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", null_value: str = "\\N") -> str:

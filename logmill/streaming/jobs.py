@@ -3,9 +3,10 @@
 * Appending jobs write through the Parquet file sink, whose commit log makes
   each micro-batch land exactly once across restarts.
 * Running reports keep their counts in the state store and publish a snapshot
-  after each micro-batch.  The snapshot is the full result at that batch, so
-  rewriting it is idempotent: after a crash the restarted query recomputes the
-  unfinished batch from its checkpoint and rewrites the same snapshot.
+  after each micro-batch, in a folder of its own.  Readers take the newest
+  complete one, so they never meet a half-written result; after a crash the
+  restarted query writes the unfinished batch's snapshot again.  Old snapshots
+  stay until their owner removes them.
 * Distinct hosts per date stay exact: the state holds each (date, host) pair
   once, spread over state partitions by key, and counts them per date.
 
@@ -15,14 +16,13 @@ example ``{"availableNow": True}`` or ``{"processingTime": "1 minute"}``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logmill.operators import topk
 from logmill.operators.parse import clean_logs
+from logmill.streaming.snapshots import newest_snapshot, publish_snapshot
 
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
@@ -47,17 +47,35 @@ def start_snapshot(
     snapshot_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
-    publish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Maintain an aggregate in the state store and rewrite its snapshot after every batch."""
+    """Maintain an aggregate in the state store and publish all of it after every batch."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        (publish(batch) if publish else batch).write.mode("overwrite").parquet(snapshot_dir)
+        publish_snapshot(batch, snapshot_dir, epoch_id)
 
     writer = result.writeStream.outputMode("complete").foreachBatch(write)
     return _start(writer, trigger, checkpoint_dir).start()
 
 
+def start_top_k(
+    counts: DataFrame, key: str, k: int, snapshot_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Publish the ``k`` keys with the largest running ``count`` after every batch, ties by key.
+
+    Counts only grow, so a key that did not change can only fall in rank: the
+    new leaders are among the last ones and the keys that the batch changed.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        last = newest_snapshot(batch.sparkSession, snapshot_dir, before=epoch_id)
+        known = batch.sparkSession.read.schema(batch.schema).parquet(last) if last else batch.limit(0)
+        now = known.union(batch).groupBy(key).agg(F.max("count").alias("count"))
+        publish_snapshot(now.orderBy(F.desc("count"), F.asc(key)).limit(k), snapshot_dir, epoch_id)
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(write)
+    return _start(writer, trigger, checkpoint_dir).start()
+
+
 def status_counts(clean: DataFrame) -> DataFrame:
     return topk.count_by(clean, "status")
 
@@ -76,13 +94,6 @@ def daily_host_counts(clean: DataFrame) -> DataFrame:
     return topk.count_by(pairs, "date")
 
 
-def top_k_publisher(key: str, k: int) -> Callable[[DataFrame], DataFrame]:
-    def publish(counts: DataFrame) -> DataFrame:
-        return counts.orderBy(F.desc("count"), F.asc(key)).limit(k)
-
-    return publish
-
-
 def _epoch_ntz() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 

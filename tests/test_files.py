@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
+import json
 import os
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from logmill.operators import audit, parse, reports
-from logmill.plans import ingest
+from logmill.plans import ingest, jobs
 from logmill.sources import sinks, text
 
 # Made-up bytes: a CRLF line, a blank line, an invalid UTF-8 byte, no final newline.
@@ -108,3 +109,17 @@ def test_read_back_lines_shows_the_stored_text(spark, scratch):
     path = sinks.write_json(df, os.path.join(scratch, "j"))
     back = [r.value for r in text.read_back_lines(spark, path, n=2).collect()]
     assert len(back) == 2 and all(v.startswith("{") for v in back)
+
+
+def test_archived_lines_come_back_with_every_character_and_microsecond(spark, scratch):
+    at = dt.datetime(2025, 3, 9, 2, 30, 0, 123456)
+    values = ["", None, "  a ", 'q"\\ \x00\x1f\t\r\n', "文\u2028\u0085😀", "x" * 200_000, "again", "again"]
+    schema = "value string, log_file string, line_no bigint, received_at timestamp_ntz"
+    lines = spark.createDataFrame([(v, "f.log", i // 2, at) for i, v in enumerate(values)], schema)
+    lines.write.parquet(f"{scratch}/access_lines.parquet")
+    back = jobs.archive_raw_log(spark, scratch, f"{scratch}/archive")
+    key = lambda r: (r.line_no, r.value or "", r.value is None)
+    assert sorted(back.drop("stored").collect(), key=key) == sorted(lines.collect(), key=key)
+    assert all(json.loads(r.stored).get("value") == r.value for r in back.collect())
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        jobs.archive_raw_log(spark, scratch, f"{scratch}/archive")

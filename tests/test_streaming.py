@@ -12,6 +12,7 @@ from logmill.operators import parse, reports
 from logmill.plans import ingest
 from logmill.sources import sinks
 from logmill.streaming import jobs as sj
+from logmill.streaming.snapshots import read_snapshot
 from logmill.streaming.sources import ACCESS_LINES_SCHEMA, access_line_stream
 
 NOW = {"availableNow": True}
@@ -46,20 +47,18 @@ def test_clean_stream_and_snapshots_survive_restarts(spark, scratch):
         clean = parse.clean_logs(lines)
         sj.start_snapshot(sj.status_counts(clean), f"{scratch}/status", f"{scratch}/cp2", NOW).awaitTermination()
         sj.start_snapshot(sj.daily_host_counts(clean), f"{scratch}/hosts", f"{scratch}/cp3", NOW).awaitTermination()
-        sj.start_snapshot(
-            sj.endpoint_counts(clean), f"{scratch}/top", f"{scratch}/cp4", NOW, sj.top_k_publisher("endpoint", 3)
-        ).awaitTermination()
+        sj.start_top_k(sj.endpoint_counts(clean), "endpoint", 3, f"{scratch}/top", f"{scratch}/cp4", NOW).awaitTermination()
+        so_far = parse.clean_logs(spark.createDataFrame(everything[: 42 * (i + 1)], ACCESS_LINES_SCHEMA).select("value"))
+        assert read_snapshot(spark, f"{scratch}/top").collect() == reports.top_endpoints(so_far, 3).collect()
+        os.makedirs(f"{scratch}/top/batch-999999999999", exist_ok=True)  # a snapshot still being written is not read
     batch_clean = parse.clean_logs(spark.createDataFrame(everything, ACCESS_LINES_SCHEMA).select("value"))
     assert sorted(sinks.read_table(spark, f"{scratch}/clean").collect()) == sorted(batch_clean.collect())
-    assert sorted(sinks.read_table(spark, f"{scratch}/status").collect()) == sorted(
+    assert sorted(read_snapshot(spark, f"{scratch}/status").collect()) == sorted(
         reports.status_frequency(batch_clean).collect()
     )
-    assert sorted(sinks.read_table(spark, f"{scratch}/hosts").collect()) == sorted(
+    assert sorted(read_snapshot(spark, f"{scratch}/hosts").collect()) == sorted(
         reports.daily_unique_hosts(batch_clean, by="date").collect()
     )
-    assert sorted(sinks.read_table(spark, f"{scratch}/top").collect()) == sorted(
-        reports.top_endpoints(batch_clean, 3).collect()
-    )
 
 
 def test_window_counts_drop_lines_behind_the_watermark(spark, scratch):
