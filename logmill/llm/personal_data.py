@@ -3,9 +3,9 @@
 Four formats are matched everywhere: e-mail addresses, IP addresses, payment
 cards and phone numbers.  They are the seeds of a bootstrap: the word before a
 seed becomes a lexical pattern, patterns and the values found behind them form
-a graph, and confidence passes back and forth between the two.  Values with
-enough digits behind trusted patterns are reported as identifiers of unknown
-format.  All of it is joins and aggregates over the few places with digits.
+a graph, and confidence passes back and forth between the two.  Words with a
+digit behind trusted patterns are reported as identifiers of unknown format.
+All of it is joins and aggregates over the few places with seeds or digits.
 """
 
 from __future__ import annotations
@@ -25,25 +25,37 @@ PATTERNS = {
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "id": rf"(?:\G|(?<=[{BLANKS}]))[^{BLANKS}0-9]*+[0-9][^{BLANKS}]*+",
+    # Groups of digits that follow a word belong to it, as in (202) 555-0100.
+    "id": rf"(?:\G|(?<=[{BLANKS}]))[^{BLANKS}0-9]*+[0-9][^{BLANKS}]*+(?:\x20[0-9]++(?:-[0-9]++)*+(?=[{BLANKS}]|\z))*+",
 }
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-_MIN_ID_DIGITS = 6
+# A value with so many digits is hardly met by chance: it is the same identifier wherever it stands.
+_DISTINCT_DIGITS = 6
 
 
 def _with(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _as_context(word: Column) -> Column:
+    return F.lower(F.right(word, F.lit(20)))
+
+
 def _matches(text: Column, kind: str) -> Column:
     """Matches of a kind as structs: ordinal, characters since the last match, the match, the word before it."""
     pattern = PATTERNS[kind]
-    context = lambda gap: F.lower(F.regexp_extract(F.right(gap, F.lit(40)), rf"([^{BLANKS}]+)[{BLANKS}]+\z", 1))
-    row = lambda gaps: lambda m, i: F.struct(
+    end = lambda part: F.coalesce(F.right(part, F.lit(40)), F.lit(""))
+    # The word before may hold the last match; a bracket or quote may open before this one.
+    before = lambda gaps, all_found, i: F.concat(end(F.get(gaps, i - 1)), end(F.get(all_found, i - 1)), end(F.get(gaps, i)))
+    context = lambda part: _as_context(F.regexp_extract(part, rf"([^{BLANKS}]+)[{BLANKS}]+[^{BLANKS}\p{{L}}\p{{N}}]*\z", 1))
+    row = lambda gaps, all_found: lambda m, i: F.struct(
         F.lit(KINDS.index(kind)).alias("kind"), i.alias("nth"), F.length(F.get(gaps, i)).cast("long").alias("gap"), m.alias("value"),
-        (context(F.get(gaps, i)) if kind == "id" else F.lit("")).alias("context"),
+        context(before(gaps, all_found, i)).alias("context"),
+    )
+    found = _with(
+        F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all")),
+        lambda x: F.transform(x["all"], row(x["gaps"], x["all"])),
     )
-    found = _with(F.split(text, pattern, -1), lambda gaps: F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), row(gaps)))
     return F.when(text.contains({"email": "@", "phone": "+", "ip": "."}.get(kind, "")), found)
 
 
@@ -61,13 +73,12 @@ def _valid(kind: Column, value: Column) -> Column:
         F.when(kind == KINDS.index("ip"), value.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}\z"))
         .when(kind == KINDS.index("card"), F.when(n.between(14, 19), _passes_luhn(digits)).otherwise(False))
         .when(kind == KINDS.index("phone"), n.between(10, 15))
-        .when(kind == KINDS.index("id"), n >= _MIN_ID_DIGITS)
         .otherwise(True)
     )
 
 
 def format_matches(docs: DataFrame) -> DataFrame:
-    """Valid matches of the four formats, and words with enough digits as candidates of kind ``id``.
+    """Valid matches of the four formats, and words with a digit as candidates of kind ``id``.
 
     Columns: ``doc_id, text_hash, kind`` (number in ``KINDS``), ``start, end``
     in characters, ``value, context``.  Repeated rows are searched once.
@@ -93,26 +104,40 @@ def _free_candidates(found: DataFrame) -> DataFrame:
     return found.withColumn("known", base | overlaps)
 
 
-def discover_identifiers(found: DataFrame, rounds: int = 2, trust: float = 0.5, support: int = 3) -> DataFrame:
+def telling_words(docs: DataFrame, share: float = 0.1) -> DataFrame:
+    """Words as ``context`` that a word with a digit or ``@`` follows in at least ``share`` of all places.
+
+    Any frequent word stands before some personal data; only these foretell it.
+    """
+    pair = lambda words: F.transform(words, lambda w, i: F.struct(w.alias("word"), F.coalesce(F.get(words, i + 1).rlike("[0-9@]"), F.lit(False)).alias("hit")))
+    pairs = docs.select(F.inline(_with(F.array_remove(F.split("text", f"[{BLANKS}]+", -1), ""), pair)))
+    counted = pairs.groupBy(_as_context(F.col("word")).alias("context")).agg(F.count_if("hit").alias("hits"), F.count("*").alias("places"))
+    return counted.where((F.col("hits") > 0) & (F.col("hits") >= share * F.col("places"))).select("context")
+
+
+def discover_identifiers(found: DataFrame, telling: DataFrame, rounds: int = 2, trust: float = 0.5, support: int = 3) -> DataFrame:
     """Candidates that trusted contexts vouch for: ``doc_id, text_hash, kind, start, end``.
 
-    ``found`` has the columns of :func:`format_matches` and ``known``.  A
-    context's confidence is the mean score of the different values behind it,
+    ``found`` has the columns of :func:`format_matches` and ``known``; only the
+    contexts in ``telling`` can be trusted.  A context's confidence is the mean score of the different values behind it,
     counted against it by one unknown value; it needs ``support`` values.  A
-    value scores 1 if it is known, else the best confidence among its contexts.
+    format match scores 1.  A value with many digits scores the best confidence
+    among its contexts and is reported wherever it stands; a short one, which
+    other places hold by chance, only behind a trusted context.
     """
-    candidates = found.where(F.col("kind") == KINDS.index("id"))
-    edges = stored(
-        candidates.where("context != ''").groupBy("context", "value").agg(F.max(F.col("known").cast("double")).alias("seed")), "contexts"
-    )
+    base = F.col("kind") < KINDS.index("id")
+    candidates = found.where(~F.col("known"))
+    distinct = F.length(F.regexp_replace("value", "[^0-9]", "")) >= _DISTINCT_DIGITS
+    pairs = found.where((base | ~F.col("known")) & (F.col("context") != "")).groupBy("context", "value").agg(F.max(base.cast("double")).alias("seed"))
+    edges = stored(pairs.join(telling, "context", "left_semi"), "contexts")
     scored = edges.withColumn("score", F.col("seed"))
     for _ in range(rounds):
         patterns = scored.groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.count("*").alias("n"))
         trusted = patterns.where((F.col("confidence") >= trust) & (F.col("n") >= support))
-        values = edges.join(trusted, "context").groupBy("value").agg(F.max("confidence").alias("confidence"))
+        values = edges.where(distinct).join(trusted, "context").groupBy("value").agg(F.max("confidence").alias("confidence"))
         scored = edges.join(values, "value", "left").withColumn("score", F.greatest("seed", F.coalesce("confidence", F.lit(0.0)))).drop("confidence")
-    new = candidates.where(~F.col("known")).join(values, "value", "left_semi")
-    return new.select(*TEXT_KEY, "kind", "start", "end")
+    new = candidates.join(trusted, "context", "left_semi").select(*TEXT_KEY, "kind", "start", "end")
+    return new.union(candidates.join(values, "value", "left_semi").select(*TEXT_KEY, "kind", "start", "end")).distinct()
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -126,7 +151,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     found = stored(_free_candidates(format_matches(docs)), "identifiers")
     base = found.where(F.col("kind") < KINDS.index("id")).select(*TEXT_KEY, "kind", "start", "end")
     named = F.get(F.array(*map(F.lit, KINDS)), F.col("kind"))
-    return base.union(discover_identifiers(found)).withColumn("order", F.col("kind")).withColumn("kind", named)
+    return base.union(discover_identifiers(found, telling_words(docs))).withColumn("order", F.col("kind")).withColumn("kind", named)
 
 
 def _same_text() -> Column:

@@ -177,6 +177,18 @@ def test_known_formats_and_contexts(spark, none):
     assert personal_data.redact(none, personal_data.personal_spans(none)).count() == 0
 
 
+def test_every_format_teaches_its_contexts(spark):
+    # Made-up personal data; the last rows hold values of no known format behind the same words.
+    rows = [(i, f"phone +1 (202) 555-01{i:02} mail <user{'abcdefghijkl'[i]}@a.example> card 4111 1111 1111 1111 host 192.0.2.{i} since") for i in range(12)]
+    rows += [(20, "phone 2025550199 now"), (21, "phone (202) 555-0199 now"), (22, "mail jo3[at]a.example"), (23, "host h-7 and room 7 or h-7"), (24, "gate 2025550199")]
+    # "the" stands before known formats too, but mostly before other words.
+    rows += [(30 + i, f"the 192.0.2.{i} " + "the river and the town " * 9) for i in range(9)] + [(40, "the 7086638319846192 of")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.summarise_spans(docs, personal_data.personal_spans(docs)).collect()}
+    assert [got[i] for i in range(20, 25)] == ["id:6:16", "id:6:20", "id:5:21", "id:5:8", "id:5:15"]
+    assert not any("id:" in got[i] for i in (*range(12), *range(30, 39), 40))
+
+
 def test_quality_measures(docs, none, texts):
     rows = quality.judge_quality(docs).collect()
     for r in rows:
