@@ -85,12 +85,13 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataF
     langs = sorted(profiles)
     known = np.unique(np.concatenate([profiles[x] for x in langs])) if langs else np.zeros(0, np.int64)
     size = max((len(p) for p in profiles.values()), default=0)
-    ranks = np.full((len(langs), len(known)), size, np.int32)
+    # The first column is for n-grams in no profile; -1 marks what a profile lacks.
+    ranks = np.full((len(langs), len(known) + 1), -1, np.int32)
     for row, lang in zip(ranks, langs):
-        row[np.searchsorted(known, profiles[lang])] = np.arange(len(profiles[lang]))
+        row[np.searchsorted(known, profiles[lang]) + 1] = np.arange(len(profiles[lang]))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = np.zeros(_CODES, np.int16)
+        place = np.zeros(_CODES, np.int32)
         place[known] = np.arange(1, len(known) + 1)
         for batch in batches:
             found = []
@@ -100,11 +101,12 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataF
                     if codes is None:
                         found.append((UNDETERMINED, 0.0))
                         continue
-                    n = np.bincount(place[codes], minlength=len(known) + 1)[1:]
-                    top = np.argsort(-n, kind="stable")[: min(size, np.count_nonzero(n))]
-                    far = np.abs(ranks[:, top] - np.arange(len(top))).sum(axis=1)
+                    code, n = np.unique(codes, return_counts=True)
+                    top = code[np.argsort(-n, kind="stable")[:size]]
+                    rank = ranks[:, place[top]]
+                    far = np.where(rank < 0, size, np.abs(rank - np.arange(len(top)))).sum(axis=1)
                     best = int(far.argmin())
-                    found.append((langs[best], 1.0 - float(far[best]) / (size * max(1, len(top)))))
+                    found.append((langs[best], 1.0 - float(far[best]) / (size * len(top))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
                 names=["doc_id", "lang_pred", "score"],

@@ -127,6 +127,14 @@ def test_language_profiles(spark):
     assert {r.lang_pred for r in language.identify_language(ask, {}).collect()} == {"und"}
 
 
+def test_unlearned_scripts_score_near_zero(spark):
+    # Made-up sentences; no profile knows the letters of the second text.
+    train = spark.createDataFrame([(1, "the river runs past the old mill and the town " * 5, "en", "s", 0)], DOCUMENTS)
+    ask = spark.createDataFrame([(1, "the old town and the river"), (2, "река течёт мимо старой мельницы и города")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language.identify_language(ask, language.learn_profiles(train)).collect()}
+    assert score[2] < 0.1 < 0.5 < score[1]
+
+
 def test_held_out_language_accuracy(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     found = jobs.document_languages(spark, base).where("held_out").join(spark.read.parquet(f"{base}/documents.parquet"), "doc_id")
