@@ -3,6 +3,7 @@
 Fixed cut-offs punish sources that are merely different.  Here each rule's
 limit comes from the distribution of its measure among the documents of the
 same language and source, held in quantile sketches that merge across tasks.
+Groups too small to tell use the sketch of their language or of all documents.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from logmill.llm.common import BLANKS, stored
 
 # Room for a word's number within one long beside the hash of three words.
 _PLACE_BITS = 21
-# Measure -> least limit: below it a document is never an outlier.
-RULES = {"symbol_share": 0.05, "dup_line_share": 0.3, "repeat_share": 0.3, "mean_word": 15.0}
+# Measure -> quantile its limit starts from.  Good texts agree in symbols and word lengths, so a
+# tenth of junk must not set the limit; repeats have a long tail among good texts.
+RULES = {"symbol_share": 0.9, "dup_line_share": 0.99, "repeat_share": 0.99, "mean_word": 0.9}
 
 
 def _with(value: Column, use) -> Column:
@@ -69,16 +71,25 @@ def text_measures(text: Column) -> Column:
     )
 
 
-def thresholds(measured: DataFrame, spread: float = 3.0, accuracy: int = 2000) -> DataFrame:
-    """Limits per ``lang`` and ``source``: the upper quartile plus ``spread`` interquartile ranges."""
-    quartiles = [F.percentile_approx(m, [0.25, 0.75], accuracy).alias(m) for m in RULES]
-    limit = lambda m: F.greatest(F.lit(RULES[m]), F.col(m)[1] + spread * (F.col(m)[1] - F.col(m)[0])).alias(f"{m}_limit")
-    return measured.groupBy("lang", "source").agg(*quartiles).select(
-        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *map(limit, RULES)
-    )
-
+def thresholds(measured: DataFrame, min_group: int = 500, spread: float = 3.0, accuracy: int = 2000) -> DataFrame:
+    """Limits per ``lang`` and ``source``: a high quantile plus ``spread`` times its distance from the median.
 
-def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
+    Groups of under ``min_group`` documents take the limits of their language,
+    and languages of under ``min_group`` those of all documents.
+    """
+    quantiles = [F.percentile_approx(m, [0.5, q], accuracy).alias(m) for m, q in RULES.items()]
+    limits = F.struct(*((F.col(m)[1] + spread * (F.col(m)[1] - F.col(m)[0])).alias(f"{m}_limit") for m in RULES))
+    merged = measured.rollup("lang", "source").agg(F.grouping_id().alias("level"), F.count("*").alias("n"), *quantiles)
+    merged = stored(merged.select("lang", "source", "level", "n", limits.alias("limits")), "limits")
+    enough = F.when(F.col("n") >= min_group, F.col("limits"))
+    own = merged.where("level = 0").select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), enough.alias("own"))
+    language = merged.where("level = 1").select("lang", enough.alias("language"))
+    everything = merged.where("level = 3").select(F.col("limits").alias("everything"))
+    found = own.join(language, F.col("of_lang").eqNullSafe(F.col("lang"))).crossJoin(everything)
+    return found.select("of_lang", "of_source", F.coalesce("own", "language", "everything").alias("limits")).select("of_lang", "of_source", "limits.*")
+
+
+def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, min_group: int = 500) -> DataFrame:
     """Measure every document and say whether to keep it.
 
     ``docs`` has ``doc_id, text, lang, source``; other columns are ignored.
@@ -86,7 +97,8 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
     n_repeat_words, base_failed, kept``.  ``base_failed`` marks texts of under
     ``min_words`` words or with over ``max_repeat_percent`` percent repeated
     ones; the others are kept unless a measure exceeds the limit of their
-    language and source.  NULL texts count as empty; NULL languages and sources
+    language and source (see :func:`thresholds`) by more than chance: a few
+    symbols or repeats are no outlier where others have none.  NULL texts count as empty; NULL languages and sources
     are groups of their own.
     """
     text = F.coalesce("text", F.lit(""))
@@ -99,11 +111,14 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
         "mean_word": share("word_chars", "n_words"),
         "base_failed": (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
     })
-    limits = thresholds(measured.where(~F.col("base_failed")))
+    limits = thresholds(measured.where(~F.col("base_failed")), min_group)
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
+    parts = {"symbol_share": "n_symbols", "dup_line_share": "n_dup_lines", "repeat_share": "n_repeat_words"}
     within = F.lit(True)
     for m in RULES:
-        within = within & (F.col(m) <= F.col(f"{m}_limit"))
+        # A count varies by about its square root.
+        chance = 2 * F.coalesce(F.try_divide(F.col(m), F.sqrt(parts[m])), F.lit(0.0)) if m in parts else F.lit(0.0)
+        within = within & (F.col(m) - chance <= F.col(f"{m}_limit"))
     return measured.join(limits, same, "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept"),

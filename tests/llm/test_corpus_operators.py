@@ -206,6 +206,15 @@ def test_quality_measures(docs, none, texts):
     assert len(rows) == len(texts) and quality.judge_quality(none).count() == 0
 
 
+def test_limits_follow_the_group(spark):
+    # Made-up texts of 60 words: prose without symbols, a source that writes a symbol in every fourth word, and lone documents.
+    text = lambda i, symbols: " ".join(f"word{chr(97 + k % 26)}{i}x{k}" + "#" * (k < symbols) for k in range(60))
+    rows = [(i, text(i, 0), "aa", "prose", 0) for i in range(60)] + [(100 + i, text(i, 15), "aa", "code", 0) for i in range(60)]
+    rows += [(200, text(0, 15), "aa", "prose", 0), (201, text(0, 1), "aa", "prose", 0), (202, text(0, 60).replace("#", "####"), None, "rare", 0)]
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(spark.createDataFrame(rows, DOCUMENTS), min_group=50).collect()}
+    assert [d for d, k in sorted(kept.items()) if not k] == [200, 202]
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in v]) for i, v in enumerate(np.round(rng.normal(size=(700, 4)), 1))]
