@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from logmill.llm.common import BLANKS, stored
 
-# Room for a word's number within one long beside the hash of three words.
-_PLACE_BITS = 21
 # Measure -> quantile its limit starts from.  Good texts agree in symbols and word lengths, so a
 # tenth of junk must not set the limit; repeats have a long tail among good texts.
 RULES = {"symbol_share": 0.9, "dup_line_share": 0.99, "repeat_share": 0.99, "mean_word": 0.9}
@@ -34,25 +32,13 @@ def _covered(places: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """Number of words that lie in a window of three words found twice or more in ``words``."""
     three = lambda w, i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2))
-    # Hash and place in one long sort fast; texts of over two million words keep them apart.
-    tight = lambda w: F.transform(
-        F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.shiftleft(three(w, i), _PLACE_BITS).bitwiseOR(i.cast("long"))
-    )
-    wide = lambda w: F.transform(
+    placed = lambda w: F.transform(
         F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.struct(three(w, i).alias("h"), i.cast("long").alias("i"))
     )
-    hashed = lambda x: F.shiftright(x, _PLACE_BITS)
-    twice = lambda key: lambda s: F.filter(
-        s, lambda x, i: F.coalesce(key(x) == key(F.get(s, i - 1)), F.lit(False)) | F.coalesce(key(x) == key(F.get(s, i + 1)), F.lit(False))
-    )
-    place = F.lit((1 << _PLACE_BITS) - 1)
-    short = F.transform(_with(F.sort_array(_with(words, tight)), twice(hashed)), lambda x: x.bitwiseAND(place))
-    long = F.transform(_with(F.sort_array(_with(words, wide)), twice(lambda x: x["h"])), lambda x: x["i"])
-    return (
-        F.when(F.size(words) < 3, F.lit(0).cast("long"))
-        .when(F.size(words) < 1 << _PLACE_BITS, _covered(F.sort_array(short)))
-        .otherwise(_covered(F.sort_array(long)))
-    )
+    same = lambda x, other: F.coalesce(x["h"] == other["h"], F.lit(False))
+    twice = lambda s: F.filter(s, lambda x, i: same(x, F.get(s, i - 1)) | same(x, F.get(s, i + 1)))
+    places = F.transform(_with(F.sort_array(_with(words, placed)), twice), lambda x: x["i"])
+    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(_covered(F.sort_array(places)))
 
 
 def text_measures(text: Column) -> Column:

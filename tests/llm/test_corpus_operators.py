@@ -206,6 +206,12 @@ def test_quality_measures(docs, none, texts):
     assert len(rows) == len(texts) and quality.judge_quality(none).count() == 0
 
 
+def test_windows_with_close_hashes_are_no_repeats(spark):
+    # The hashes of these two windows agree in their lower 43 bits.
+    words = F.split(F.lit("w2438216 b c and w11221500 b c"), " ")
+    assert spark.range(1).select(quality.repeated_words(words)).first()[0] == 0
+
+
 def test_limits_follow_the_group(spark):
     # Made-up texts of 60 words: prose without symbols, a source that writes a symbol in every fourth word, and lone documents.
     text = lambda i, symbols: " ".join(f"word{chr(97 + k % 26)}{i}x{k}" + "#" * (k < symbols) for k in range(60))
