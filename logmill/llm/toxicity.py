@@ -27,6 +27,8 @@ _SUBSTITUTES = ("013457@$", "oieastas")
 _FOLD = str.maketrans("".join(a for a, _ in (_LOOKALIKES, _SUBSTITUTES)), "".join(b for _, b in (_LOOKALIKES, _SUBSTITUTES)))
 _FOLD |= {c: " " for c in range(128) if not chr(c).isalnum() and c not in _FOLD}
 _BEGINNINGS = range(3, 10)
+# So many times the use in clean text, and so many places at least, is no clean use of a term.
+_OFTEN = 5
 
 
 def fold(text: str) -> str:
@@ -40,7 +42,7 @@ class Lexicon:
 
     weights: dict[str, float] = field(default_factory=dict)
     exceptions: frozenset[str] = frozenset()
-    clean_rate: float = 0.0  # weight that clean text shows per word
+    clean_rates: dict[str, float] = field(default_factory=dict)  # how often per word clean text brings up a term
     threshold: float = 1.0  # excess weight at which a text is as likely toxic as not
 
     def automaton(self) -> ahocorasick.Automaton:
@@ -54,22 +56,35 @@ class Lexicon:
             found.make_automaton()
         return found
 
-    def excess(self, text: str, found: ahocorasick.Automaton) -> float:
-        """Weight of the different terms in a text beyond the level of clean text of that length."""
-        if not len(found):
-            return 0.0
-        folded = fold(text)
-        hits: dict[int, tuple[str, float]] = {}
+    def terms(self, folded: str, found: ahocorasick.Automaton) -> Counter[str]:
+        """How often each term stands in a folded text outside exception phrases."""
+        hits: dict[int, str] = {}
         excused = []
-        for end, (length, term, weight) in found.iter(folded):
+        for end, (length, term, _) in found.iter(folded) if len(found) else ():
             if term is None:
                 excused.append((end - length + 1, end))
             else:
-                hits[end - length + 1] = (term, weight)
+                hits[end - length + 1] = term
         for a, b in excused:
             for start in range(a, b + 1) if b - a < len(hits) else [s for s in hits if a <= s <= b]:
                 hits.pop(start, None)
-        return sum(dict(hits.values()).values()) - self.clean_rate * folded.count(" ") if hits else 0.0
+        return Counter(hits.values())
+
+    def excess(self, text: str, found: ahocorasick.Automaton) -> float:
+        """Weight of the different terms in a text beyond that of the terms expected in clean text of that length.
+
+        What is expected levels off as the text grows; a term used far more
+        often than in clean text counts in full.
+        """
+        folded = fold(text)
+        times = self.terms(folded, found)
+        if not times:
+            return 0.0
+        words = folded.count(" ")
+        expected = sum(
+            self.weights[t] * -math.expm1(-rate * words) for t, rate in self.clean_rates.items() if times[t] < _OFTEN * max(1.0, rate * words)
+        )
+        return sum(self.weights[t] for t in times) - expected
 
     def score(self, text: str, found: ahocorasick.Automaton) -> float:
         return 1.0 / (1.0 + math.exp(min(50.0, 2.0 * (self.threshold - self.excess(text, found)))))
@@ -134,8 +149,13 @@ def _calibrated(lexicon: Lexicon, labelled: list[tuple[str, int]]) -> Lexicon:
     lexicon.exceptions = frozenset(p for p, n in phrases[0].items() if n >= 2 and not phrases[1][p])
     found = lexicon.automaton()
     clean = [t for t, toxic in labelled if not toxic]
-    weight = sum(lexicon.excess(t, found) for t in clean)
-    lexicon.clean_rate = weight / max(1, sum(fold(t).count(" ") for t in clean))
+    used: Counter[str] = Counter()
+    words = 1
+    for text in clean:
+        folded = fold(text)
+        used.update(lexicon.terms(folded, found).keys())
+        words += folded.count(" ")
+    lexicon.clean_rates = {t: n / words for t, n in used.items()}
     ranked = sorted((lexicon.excess(t, found), toxic) for t, toxic in labelled)
     right = best = sum(toxic for _, toxic in ranked)
     lexicon.threshold = ranked[0][0] - 1.0

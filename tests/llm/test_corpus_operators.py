@@ -152,6 +152,15 @@ def test_toxicity_sees_through_disguise(spark):
     assert toxicity.drop_toxic(asked, toxicity.learn_lexicon([])).count() == 5
 
 
+def test_long_texts_are_judged_like_short_ones():
+    # Made-up labelled texts; "grobnik" plays the insult, which one clean text mentions.
+    clean = [(f"calm words number {i} about rivers and towns", 0) for i in range(300)] + [("the word grobnik is rude", 0)]
+    lexicon = toxicity.learn_lexicon([*clean, *((f"calm grobnik number {i} and towns", 1) for i in range(30))])
+    found = lexicon.automaton()
+    assert lexicon.score("calm grobnik and towns " * 50_000, found) >= 0.5
+    assert lexicon.score("calm words about rivers and towns " * 50_000 + "grobnik", found) < 0.5
+
+
 def test_exception_phrases_cancel_matches():
     lexicon = toxicity.Lexicon({" grob ": 5.0}, frozenset({" grob county "}))
     found = lexicon.automaton()
