@@ -32,16 +32,20 @@ def host_peak_rate(clean: DataFrame, window_seconds: int = 60) -> DataFrame:
 
 
 def unusual_traffic_hours(clean: DataFrame) -> DataFrame:
-    """Each hour's requests against the same hour on the seven days before.
+    """Each hour's requests against the same hour on the seven days before; see :func:`unusual_hours`."""
+    return unusual_hours(clean.groupBy(F.to_date("time").alias("date"), F.hour("time").alias("hour")).agg(F.count(F.lit(1)).alias("n")))
+
+
+def unusual_hours(hourly: DataFrame) -> DataFrame:
+    """Requests ``n`` per ``date`` and ``hour`` against the same hour on the seven days before.
 
     ``date, hour, requests, expected, deviation``: silent hours count as 0,
     ``deviation`` is in sample standard deviations and NULL when the seven days
     were equal.  Starts seven days after the first hour with requests.
     """
-    hourly = clean.where("time is not null").groupBy(F.to_date("time").alias("date"), F.hour("time").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
     number = F.unix_date("date") * 24 + F.col("hour")
     everything = Window.partitionBy()  # one row per hour of the log, not per request
-    hourly = hourly.select("date", "hour", "n", F.min(number).over(everything).alias("first"), F.max(number).over(everything).alias("last"))
+    hourly = hourly.where("date is not null").select("date", "hour", "n", F.min(number).over(everything).alias("first"), F.max(number).over(everything).alias("last"))
     seen = hourly.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(7)))).withColumn("date", F.date_add("date", F.col("later")))
     before = F.when(F.col("later") > 0, F.col("n").cast("decimal(18,0)")).otherwise(0)
     sums = seen.where(number.between(F.col("first") + 7 * 24, F.col("last"))).groupBy("date", "hour").agg(

@@ -58,8 +58,38 @@ def host_sessions(clean: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> D
 
 
 def host_session_stats(clean: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """The visits of each host in short; see :func:`session_stats`."""
+    return session_stats(host_sessions(clean, gap_minutes))
+
+
+def session_stats(visits: DataFrame) -> DataFrame:
     """Per host its number of visits, their mean length in seconds and their mean number of requests."""
     seconds = F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end"))
-    return host_sessions(clean, gap_minutes).groupBy("host").agg(
+    return visits.groupBy("host").agg(
         F.count(F.lit(1)).alias("visits"), F.avg(seconds).alias("mean_visit_seconds"), F.avg("requests").alias("mean_requests")
     )
+
+
+def peak_open_visits(visits: DataFrame) -> DataFrame:
+    """The most visits open at one moment of each date, and the first such moment: ``date, peak_visits, peak_start``.
+
+    ``visits`` has ``session_start`` and ``session_end``, both part of the
+    visit.  Visits collapse to the number that open and close per date and
+    moment, so the running sum of a date has at most two rows per second of the
+    day.  A visit that runs past midnight opens again at 00:00 of each date.
+    """
+    dates = F.sequence(F.to_date("session_start"), F.to_date("session_end"), F.expr("INTERVAL 1 DAY"))
+    days = visits.select("session_start", "session_end", F.explode(dates).alias("date"))
+    midnight = F.col("date").cast("timestamp_ntz")
+    opens = F.struct(F.greatest("session_start", midnight).alias("moment"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
+    closes = F.struct(F.col("session_end").alias("moment"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))
+    # A visit that goes on beyond the date does not close on it.
+    ends_here = F.to_date("session_end") == F.col("date")
+    changes = days.select("date", F.inline(F.when(ends_here, F.array(opens, closes)).otherwise(F.array(opens))))
+    moments = changes.groupBy("date", "moment").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    order = Window.partitionBy("date").orderBy("moment")
+    opened = F.sum("opened").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    closed_before = F.coalesce(F.sum("closed").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    open_now = moments.select("date", "moment", (opened - closed_before).alias("visits"))
+    peak = open_now.groupBy("date").agg(F.max("visits").alias("peak_visits"), F.min_by("moment", F.struct(-F.col("visits"), "moment")).alias("peak_start"))
+    return peak.select("date", "peak_visits", "peak_start")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logmill.operators import parse, reports
 from logmill.sources import sinks
-from logmill.sources.text import read_landing_folder
+from logmill.sources.text import read_landing_folder, read_log_lines
 from logmill.streaming import jobs as stream_jobs
 from logmill.streaming.sources import log_file_stream
 
@@ -29,7 +29,7 @@ def report_log_files(spark: SparkSession, landing_dir: str, out_dir: str) -> Dat
     Writes the clean event table to ``out_dir/clean`` and the report to
     ``out_dir/daily_report``, and returns the report as stored.
     """
-    clean = parse.clean_logs(read_landing_folder(spark, landing_dir).select("value"))
+    clean = parse.clean_logs(read_log_lines(spark, landing_dir))
     clean = sinks.read_table(spark, sinks.write_table(clean, f"{out_dir}/clean"))
     return sinks.read_table(spark, sinks.write_table(reports.daily_report(clean), f"{out_dir}/daily_report"))
 

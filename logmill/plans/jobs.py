@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from logmill import context
 from logmill.functions import patterns as P
 from logmill.functions.clock import format_clf_time
-from logmill.operators import approx, audit, parse, quality, rates, referrers, reports, search, sessions, udf
-from logmill.plans import report
-from logmill.sources import sinks, tables
+from logmill.operators import (
+    approx, audit, broken_links, importance, parse, pseudonyms, quality, rates, referrers, reports, returning, search, sessions, templates, udf
+)
+from logmill.plans import dated_table, report
+from logmill.sources import sinks, tables, text
 
 LINE_COLUMNS = ("value", "log_file", "line_no", "received_at")
 
@@ -28,6 +30,10 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse.clean_logs(_raw(spark, base_dir))
 
 
+def _combined(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tables.read_table_named(spark, base_dir, "combined_lines").select("value")
+
+
 # Tables -------------------------------------------------------------------
 # These jobs write to ``out_dir``, which must not exist yet, or to a new folder
 # under the session's shared one.
@@ -66,6 +72,32 @@ def export_clean_json(spark: SparkSession, base_dir: str, out_dir: str | None =
     return sinks.read_json(spark, path, parse.CLEAN_SCHEMA)
 
 
+def preview_export(spark: SparkSession, base_dir: str, lines: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Export the clean table as JSON lines and show the first stored ones, in text order, as written."""
+    path = sinks.write_json(_clean(spark, base_dir), out_dir or context.new_run_dir(spark, "preview_export"))
+    return text.read_back_lines(spark, path, lines)
+
+
+def clean_mixed_format_logs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one clean event table of all servers' lines, in common or combined format, and return it as stored."""
+    lines = _raw(spark, base_dir).union(_combined(spark, base_dir))
+    path = sinks.write_table(referrers.clean_mixed_formats(lines), out_dir or context.new_run_dir(spark, "clean_mixed_format_logs"))
+    return sinks.read_table(spark, path)
+
+
+def update_dated_event_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the event table divided by date up to date with each day's arrivals, and return it."""
+    lines = tables.read_access_lines(spark, base_dir, LINE_COLUMNS)
+    return dated_table.merge_by_arrival(lines, out_dir or context.new_run_dir(spark, "update_dated_event_table"))
+
+
+def pseudonymous_event_table(spark: SparkSession, base_dir: str, secret: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean table without hosts and query strings, to be handed to others, and return it as stored."""
+    events = pseudonyms.pseudonymous_events(_clean(spark, base_dir), secret)
+    path = sinks.write_table(events, out_dir or context.new_run_dir(spark, "pseudonymous_event_table"))
+    return sinks.read_table(spark, path)
+
+
 # The clean table's text columns are runs of non-blank characters, so a single
 # blank can never be a value and marks NULL without ambiguity.
 CLEAN_CSV_NULL = " "
@@ -332,7 +364,6 @@ def approx_content_size_quantiles(spark: SparkSession, base_dir: str) -> DataFra
     return approx.approx_content_size_quantiles(_clean(spark, base_dir))
 
 
-
 def web_traffic_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean once, write every report from the stored clean table, return the report index."""
     return report.web_traffic_report(spark, base_dir)
@@ -350,9 +381,35 @@ def unusual_traffic_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_referrers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty most frequent referrers and user agents of the combined-format log."""
-    return referrers.top_referrers(tables.read_table_named(spark, base_dir, "combined_lines").select("value"))
+    return referrers.top_referrers(_combined(spark, base_dir))
 
 
 def broken_link_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """The pages that link to missing ones, from the combined-format log."""
-    return referrers.broken_link_sources(tables.read_table_named(spark, base_dir, "combined_lines").select("value"))
+    return referrers.broken_link_sources(_combined(spark, base_dir))
+
+
+def peak_open_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most visits open at one moment of each date."""
+    return sessions.peak_open_visits(sessions.host_sessions(_clean(spark, base_dir)))
+
+
+def page_before_not_found(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each 404 with the page its host received last before it."""
+    return broken_links.page_before_not_found(_clean(spark, base_dir))
+
+
+def endpoint_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per endpoint template, item names and numbers folded."""
+    return templates.endpoint_templates(_clean(spark, base_dir))
+
+
+def page_importance(spark: SparkSession, base_dir: str, site: str = "http://www.corp.example") -> DataFrame:
+    """Pages ranked by the links that visitors of ``site`` followed to them."""
+    return importance.page_importance(referrers.followed_links(_combined(spark, base_dir), site))
+
+
+def returning_hosts_by_week(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store one host summary per date, then compare every two weeks from the summaries alone."""
+    path = sinks.write_table(returning.daily_host_sketches(_clean(spark, base_dir)), out_dir or context.new_run_dir(spark, "daily_host_sketches"))
+    return returning.returning_hosts_by_week(sinks.read_table(spark, path))

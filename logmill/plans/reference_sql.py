@@ -217,6 +217,53 @@ FROM clean GROUP BY endpoint
 HOURLY_UNIQUE_HOSTS_BY_DATE = _with_clean("""
 SELECT CAST(time AS DATE) AS date, CAST(hour(time) AS INTEGER) AS hour, count(DISTINCT host) AS count FROM clean GROUP BY 1, 2
 """)
+PEAK_OPEN_VISITS = f"""
+WITH visits AS ({HOST_SESSIONS}),
+days AS (
+  SELECT session_start, session_end, CAST(unnest(range(date_trunc('day', session_start), session_end + INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM visits
+),
+moments AS (SELECT DISTINCT date, greatest(session_start, CAST(date AS TIMESTAMP)) AS moment FROM days),
+counted AS (
+  SELECT m.date, m.moment, count(*) AS visits FROM moments m JOIN days v
+  ON v.date = m.date AND v.session_start <= m.moment AND v.session_end >= m.moment GROUP BY 1, 2
+)
+SELECT date, max(visits) AS peak_visits, arg_max(moment, (visits, -epoch_us(moment))) AS peak_start FROM counted GROUP BY date
+"""
+PAGE_BEFORE_NOT_FOUND = _with_clean("""
+, seen AS (SELECT * FROM clean WHERE host <> '' AND time IS NOT NULL),
+pages AS (SELECT host, time, min(endpoint) AS endpoint FROM seen WHERE status = 200 GROUP BY host, time)
+SELECT m.host, m.time, m.endpoint, p.time AS previous_time, p.endpoint AS previous_endpoint
+FROM (SELECT * FROM seen WHERE status = 404) m ASOF LEFT JOIN pages p ON m.host = p.host AND m.time > p.time
+""")
+UPDATE_DATED_EVENT_TABLE = f"""
+SELECT CAST(time AS DATE) AS date, log_file, line_no, {CLEAN_COLS}
+FROM (SELECT DISTINCT log_file, line_no, {CLEAN_COLS} FROM ({CLEAN_WIDE}))
+"""
+_QUOTED = r'"((?:[^"\\]|\\.)*)"'
+COMBINED_RE = rf'(?s)^(.*?") (\d{{3}}) (\d+|-) {_QUOTED} {_QUOTED}'
+CLEAN_MIXED_FORMAT_LOGS = f"""
+WITH lines AS (
+  SELECT value, regexp_matches(value, '{COMBINED_RE}') AS combined,
+         regexp_extract(value, '{COMBINED_RE}', ['part', 'status', 'size', 'referrer', 'agent']) AS c
+  FROM (SELECT value FROM access_lines UNION ALL SELECT value FROM combined_lines)
+), placed AS (
+  SELECT value, combined, c, CASE WHEN combined THEN c.part ELSE value END AS request,
+         regexp_extract(value, '{TIMESTAMP_RE}', 1) AS stamp FROM lines
+), read AS (
+  SELECT CASE WHEN combined THEN TRY_CAST(c.status AS INTEGER)
+              ELSE TRY_CAST(NULLIF(regexp_extract(value, '{STATUS_RE}', 1), '') AS INTEGER) END AS status,
+         coalesce(TRY_CAST(NULLIF(CASE WHEN combined THEN c.size ELSE regexp_extract(value, '{SIZE_RE}', 1) END, '') AS BIGINT), 0) AS content_size,
+         regexp_extract(value, '{HOST_RE}', 1) AS host,
+         regexp_extract(request, '{REQUEST_RE}', 1) AS method,
+         regexp_extract(request, '{REQUEST_RE}', 2) AS endpoint,
+         regexp_extract(request, '{REQUEST_RE}', 3) AS protocol,
+         {clock('stamp')} AS time,
+         CASE WHEN combined THEN c.referrer END AS referrer, CASE WHEN combined THEN c.agent END AS user_agent
+  FROM placed
+)
+SELECT * FROM read WHERE status IS NOT NULL
+"""
 REJECT_QUARANTINE = f"""
 SELECT log_file, line_no, value, CASE WHEN status IS NULL THEN 'no_status' ELSE 'no_size' END AS reason
 FROM ({PARSED}) WHERE status IS NULL OR content_size IS NULL

@@ -3,16 +3,18 @@
 The clean table is written to the shared folder first, so nothing re-reads or
 re-parses the raw log, and a lost executor costs a re-read of a few Parquet
 blocks.  Scanning that table once per report would still read it twenty times,
-so three rollups are computed from it instead, each a two-phase aggregate:
+so five rollups are computed from it instead, each a two-phase aggregate:
 
 * ``by_status``: requests, bytes and largest size per (date, hour, status);
 * ``by_host``: requests, bytes and 404s per (date, host);
-* ``by_endpoint``: requests, bytes, non-200s and 404s per endpoint.
+* ``by_endpoint``: requests, bytes, non-200s, 404s and errors per endpoint;
+* ``by_host_hour``: requests per (date, hour, host);
+* ``visits``: each host's requests as visits.
 
 They are far smaller than the clean table (the keys are bounded by the clock,
 the host count and the endpoint count) and are stored too; every report is a
-small aggregate over one of them.  Only the size statistics and the empty-value
-audit, which need every row, read the clean table directly.
+small aggregate over one of them.  Only the size statistics, the empty-value
+audit, the request methods and the peak rates read the clean table directly.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill import context
-from logmill.operators import audit, parse, reports, sessions
+from logmill.operators import audit, parse, rates, reports, sessions
 from logmill.sources import sinks, tables
 
 
@@ -32,7 +34,7 @@ def _n() -> F.Column:
 
 
 def rollups(clean: DataFrame) -> dict[str, DataFrame]:
-    """The three rollups every traffic report is derived from."""
+    """The rollups every traffic report is derived from."""
     dated = clean.withColumn("date", F.to_date("time"))
     is_404 = F.col("status") == 404
     return {
@@ -47,7 +49,10 @@ def rollups(clean: DataFrame) -> dict[str, DataFrame]:
             F.try_sum("content_size").alias("total_bytes"),
             F.count_if(F.col("status") != 200).alias("non_200"),
             F.count_if(is_404).alias("not_found"),
+            F.count_if(F.col("status").between(400, 599)).alias("errors"),
         ),
+        "by_host_hour": dated.groupBy("date", F.hour("time").alias("hour"), "host").agg(_n().alias("requests")),
+        "visits": sessions.host_sessions(clean),
     }
 
 
@@ -127,6 +132,7 @@ def _endpoint_reports(r: DataFrame) -> dict[str, DataFrame]:
         .limit(20),
         "top_error_endpoints": _top(r, "endpoint", "non_200", 20),
         "top_not_found_endpoints": _top(r, "endpoint", "not_found", 20),
+        "endpoint_error_ratio": r.select("endpoint", "requests", "errors", (F.col("errors") / F.col("requests")).alias("error_ratio")),
     }
 
 
@@ -136,7 +142,12 @@ def derived_reports(clean: DataFrame, rolled: dict[str, DataFrame], status_codes
         "content_size_stats": audit.content_size_stats(clean),
         "null_and_empty_counts": audit.null_and_empty_counts(clean),
         "request_method_frequency": reports.request_method_frequency(clean),
-        "host_sessions": sessions.host_sessions(clean),
+        "host_peak_rate": rates.host_peak_rate(clean),
+        "host_sessions": rolled["visits"],
+        "host_session_stats": sessions.session_stats(rolled["visits"]),
+        "peak_open_visits": sessions.peak_open_visits(rolled["visits"]),
+        "unusual_traffic_hours": rates.unusual_hours(rolled["by_status"].groupBy("date", "hour").agg(F.sum("requests").alias("n"))),
+        "hourly_unique_hosts_by_date": rolled["by_host_hour"].groupBy("date", "hour").agg(_n().alias("count")).orderBy("date", "hour"),
         **_status_reports(rolled["by_status"], status_codes),
         **_host_reports(rolled["by_host"]),
         **_endpoint_reports(rolled["by_endpoint"]),

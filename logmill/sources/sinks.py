@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logmill.context import new_run_dir
+
 # CSV options that keep '' apart from NULL and keep every character: quotes
 # are doubled rather than backslash-escaped and blanks are never trimmed.
 CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\\N"}
@@ -56,3 +58,13 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the session's shared folder and return it as stored.
+
+    Steps of an iteration start from it, so lineage stays short and a lost
+    executor costs a re-read.
+    """
+    path = write_table(df, new_run_dir(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)

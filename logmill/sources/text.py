@@ -26,8 +26,8 @@ def clean_line(value: Column) -> Column:
 
 
 def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Raw log as one ``value`` row per line of the given files, folders or globs."""
-    return spark.read.option("lineSep", "\n").text(_paths(paths)).select(clean_line(F.col("value")).alias("value"))
+    """Raw log as one ``value`` row per line of the given files, globs or folders, subfolders included."""
+    return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(_paths(paths)).select(clean_line(F.col("value")).alias("value"))
 
 
 def root_path(spark: SparkSession, path: str) -> str:

@@ -5,8 +5,8 @@
 * Running reports keep their counts in the state store and publish a snapshot
   after each micro-batch, in a folder of its own.  Readers take the newest
   complete one, so they never meet a half-written result; after a crash the
-  restarted query writes the unfinished batch's snapshot again.  Old snapshots
-  stay until their owner removes them.
+  restarted query writes the unfinished batch's snapshot again.  A running
+  query keeps its newest few snapshots and removes the older ones it wrote.
 * Distinct hosts per date stay exact: the state holds each (date, host) pair
   once, spread over state partitions by key, and counts them per date.
 
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logmill.operators import topk
 from logmill.operators.parse import clean_logs
-from logmill.streaming.snapshots import newest_snapshot, publish_snapshot
+from logmill.streaming.snapshots import SnapshotWriter, newest_snapshot
 
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
@@ -50,10 +50,7 @@ def start_snapshot(
 ) -> StreamingQuery:
     """Maintain an aggregate in the state store and publish all of it after every batch."""
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        publish_snapshot(batch, snapshot_dir, epoch_id)
-
-    writer = result.writeStream.outputMode("complete").foreachBatch(write)
+    writer = result.writeStream.outputMode("complete").foreachBatch(SnapshotWriter(snapshot_dir).publish)
     return _start(writer, trigger, checkpoint_dir).start()
 
 
@@ -66,11 +63,13 @@ def start_top_k(
     new leaders are among the last ones and the keys that the batch changed.
     """
 
+    snapshots = SnapshotWriter(snapshot_dir)
+
     def write(batch: DataFrame, epoch_id: int) -> None:
         last = newest_snapshot(batch.sparkSession, snapshot_dir, before=epoch_id)
         known = batch.sparkSession.read.schema(batch.schema).parquet(last) if last else batch.limit(0)
         now = known.union(batch).groupBy(key).agg(F.max("count").alias("count"))
-        publish_snapshot(now.orderBy(F.desc("count"), F.asc(key)).limit(k), snapshot_dir, epoch_id)
+        snapshots.publish(now.orderBy(F.desc("count"), F.asc(key)).limit(k), epoch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, trigger, checkpoint_dir).start()

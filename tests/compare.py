@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("access_lines", "log_files", "status_codes", "documents")
+TABLES = ("access_lines", "log_files", "status_codes", "documents", "combined_lines")
 
 
 def duckdb_connection(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -77,7 +77,7 @@ def test_report_index_lists_every_report(spark, data_dir):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_reports_from_rollups_equal_direct_reports(spark, data_dir, scale):
-    from logmill.operators import audit, reports, sessions
+    from logmill.operators import audit, rates, reports, sessions
     from logmill.plans import report
     from logmill.sources import tables
 
@@ -107,6 +107,12 @@ def test_reports_from_rollups_equal_direct_reports(spark, data_dir, scale):
         "distinct_host_days": reports.distinct_host_days(clean),
         "avg_daily_requests_per_host": reports.avg_daily_requests_per_host(clean),
         "host_sessions": sessions.host_sessions(clean),
+        "host_session_stats": sessions.host_session_stats(clean),
+        "peak_open_visits": sessions.peak_open_visits(sessions.host_sessions(clean)),
+        "host_peak_rate": rates.host_peak_rate(clean),
+        "unusual_traffic_hours": rates.unusual_traffic_hours(clean),
+        "endpoint_error_ratio": reports.endpoint_error_ratio(clean),
+        "hourly_unique_hosts_by_date": reports.hourly_unique_hosts_by_date(clean),
         "top_hosts": reports.top_hosts(clean),
         "top_hosts_by_bytes": reports.top_hosts_by_bytes(clean),
         "top_not_found_hosts": reports.top_not_found_hosts(clean),

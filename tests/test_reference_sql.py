@@ -70,6 +70,9 @@ PAIRS = {
     "request_method_frequency": sql.REQUEST_METHOD_FREQUENCY,
     "content_size_by_status": sql.CONTENT_SIZE_BY_STATUS,
     "host_sessions": sql.HOST_SESSIONS,
+    "peak_open_visits": sql.PEAK_OPEN_VISITS,
+    "page_before_not_found": sql.PAGE_BEFORE_NOT_FOUND,
+    "clean_mixed_format_logs": sql.CLEAN_MIXED_FORMAT_LOGS,
 }
 
 SCALES = ("sf0.001", "odd")
