@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.context import new_run_dir
-from logmill.llm import language, mixing, near_duplicates, neighbours, orc_ids, packing, personal_data, quality, toxicity, warc
+from logmill.llm import (
+    language, merkle, mixing, near_duplicates, neighbours, orc_ids, packing, personal_data, prefix_trie, quality, token_counts, toxicity, warc
+)
 from logmill.llm.common import stored
 from logmill.sources.tables import read_table_named
 
 
-def vocabulary() -> str:
-    """The vocabulary file the corpus jobs tokenize with, in the folder ``TOKENIZER_DIR``."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file, by default the one the corpus jobs tokenize with, in the folder ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def fold_of(doc_id: str, folds: int) -> Column:
@@ -88,3 +90,29 @@ def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth one."""
     vectors = read_table_named(spark, base_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def conversation_trie(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The beginnings that conversations share when up to three first turns come from every twentieth one."""
+    conv_id = F.col("conv_id")
+    borrowed = fold_of("conv_id", 4)
+    return prefix_trie.prefix_trie(read_table_named(spark, base_dir, "conversations"), conv_id - conv_id % 20, borrowed, most=3)
+
+
+def proven_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in a hash tree, and whether half of them still verify once their line breaks are lost."""
+    leaf = lambda text: merkle.row_hash(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    altered = F.when(fold_of("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    docs = read_table_named(spark, base_dir, "documents")
+    rows = docs.select(F.col("doc_id").alias("id"), F.col("source").alias("grp"), leaf(F.col("text")).alias("leaf"), leaf(altered).alias("now"))
+    proven = merkle.manifest(rows).withColumn("folded_root", merkle.folded(F.col("now"), F.col("proof")))
+    return proven.select(
+        F.col("id").alias("doc_id"), "leaf", F.col("group_root").alias("subroot"), "root",
+        F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds a context of 1024 tokens."""
+    counts = token_counts.count_tokens(read_table_named(spark, base_dir, "documents"), vocabulary("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
