@@ -34,7 +34,7 @@ from logmill.llm.components import connected_components
 from logmill.llm.shingles import mix, shingle_sets
 
 # Shingles gathered before a chunk is handed on; a chunk numbers its documents in 16 bits.
-_CHUNK_SHINGLES, _CHUNK_DOCS = 3_000_000, 65_000
+_CHUNK_SHINGLES, _CHUNK_DOCS = 1_000_000, 65_000
 # Shingles of all documents in a block of a tile.
 _BLOCK_SHINGLES = 4_000_000
 _BITS = 2048

@@ -13,7 +13,7 @@ _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 # Texts hashed at once; bounds the working memory unless one text is longer.
-_SLICE_BYTES = 2_000_000
+_SLICE_BYTES = 500_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
