@@ -28,8 +28,8 @@ def fold_of(doc_id: str, folds: int) -> Column:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document's tokens go when the corpus is packed into sequences of 4096 tokens."""
     docs = read_table_named(spark, base_dir, "documents")
-    pieces = stored(packing.token_pieces(docs, vocabulary(), 4096, end_id=1), "pieces")
-    return packing.assign_sequences(orc_ids.with_checksum(pieces), 4096)
+    pieces = stored(packing.token_pieces(docs, vocabulary(), 4096, end_id=1).drop("ids"), "pieces")
+    return packing.assign_sequences(pieces, 4096)
 
 
 def stored_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ stays small too; tasks then look up the place of their pieces in it.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from logmill.llm.common import stored
 from logmill.llm.tokens import encoder, id_lists
 
-PIECES = "doc_id long, piece int, start long, length int, ids array<int>, part int, rank long"
+PIECES = "doc_id long, piece int, start long, length int, ids array<int>, ids_crc32 long, part int, rank long"
 # Characters of text encoded before a batch of pieces is handed on.
 _BATCH_CHARS = 4_000_000
 
@@ -120,8 +121,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
     """Tokenize whole texts and cut only those longer than ``capacity``.
 
     ``docs`` has ``doc_id`` and ``text`` (NULL counts as empty); further columns
-    are ignored.  Returns ``doc_id, piece, start, length, ids`` and the piece's
-    place among the equally long ones of its partition (``part, rank``).
+    are ignored.  Returns ``doc_id, piece, start, length, ids, ids_crc32`` (the
+    checksum of the ids as little-endian 32-bit integers) and the piece's place
+    among the equally long ones of its partition (``part, rank``).
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,6 +158,7 @@ def pieces_batch(rows: list[tuple], part: int) -> pa.RecordBatch:
     return pa.record_batch({
         "doc_id": pa.array(doc_id, pa.int64()), "piece": pa.array(piece, pa.int32()),
         "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int32()), "ids": id_lists(ids),
+        "ids_crc32": pa.array([zlib.crc32(x) for x in ids], pa.int64()),
         "part": pa.array([part] * len(rows), pa.int32()), "rank": pa.array(rank, pa.int64()),
     })
 
@@ -198,8 +201,8 @@ def assign_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Pack every document of ``docs`` into as few sequences of ``capacity`` tokens as the lengths allow.
 
-    Returns a row per piece: ``doc_id, piece, start, length, ids, sequence_id,
-    offset``.  A NULL or empty text is one piece holding only ``end_id``;
+    Returns a row per piece: ``doc_id, piece, start, length, ids, ids_crc32,
+    sequence_id, offset``.  A NULL or empty text is one piece holding only ``end_id``;
     repeated rows are packed each for itself; an empty table gives no rows.
     """
     return assign_sequences(stored(token_pieces(docs, tokenizer, capacity, end_id), "pieces"), capacity)

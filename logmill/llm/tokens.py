@@ -20,7 +20,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 # Words remembered per Python worker: when the newer half fills up, the older half is forgotten.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 800_000
 _LATIN = [chr(c) for c in range(0x180)]
 
 
