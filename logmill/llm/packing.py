@@ -193,7 +193,8 @@ def assign_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
                 names=[*kept, "sequence_id", "offset"],
             )
 
-    ranked = pieces.join(ranks, ["length", "part"]).withColumn("rank", F.col("rank") + F.col("before")).drop("before")
+    # Stored, so that Spark knows its size and need not shuffle the ids to join a small table.
+    ranked = pieces.join(stored(ranks, "piece_ranks"), ["length", "part"]).withColumn("rank", F.col("rank") + F.col("before")).drop("before")
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.schema if f.name not in ("part", "rank")]
     return ranked.mapInArrow(look_up, ", ".join([*kept, "sequence_id long", "offset long"]))
 
