@@ -3,8 +3,10 @@
 Every source is a queue of its shuffled documents.  A document's virtual
 finish time is the number of words its source has sent by then, divided by the
 source's target; serving documents by that time keeps all sources in step with
-their targets, and the mix ends where the total budget is spent, at time 1.
-A source whose target exceeds its size starts over once it has sent all.
+their targets.  All sendings are sorted by it and cut where the total budget is
+spent, close to time 1.  A source whose target exceeds its size starts over
+once it has sent all.  Documents that are long for their source go out in
+packets, so that no single one carries a source far from its target.
 """
 
 from __future__ import annotations
@@ -15,6 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmill.llm.common import stored, whole_rows, word_count
+from logmill.llm.places import dealt_by_range
+
+# A packet holds at most this part of its source's target, but at least one word.
+PACKET_SHARE = 0.001
+SENDING_ORDER = ["finish", "at", "source", "from"]
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -52,10 +59,12 @@ def mix_sources(
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored
     and rows that repeat a ``doc_id`` are queued each.  Returns ``doc_id, size, source_size, target, taken,
     virtual_finish``: ``taken`` counts words and exceeds ``size`` when a
-    document is sent again.  The document at which a source's target is reached
-    is taken in part.  NULL texts have size 0 and NULL is a source of its own.
+    document is sent again; the time is that of its first packet.  A source ends
+    within a packet of its target, and the document it then sends is taken in
+    part.  NULL texts have size 0 and NULL is a source of its own.
     """
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.monotonically_increasing_id().alias("row"))
+    sizes = stored(sizes, "sizes")
     targets = source_targets(sizes, weights, share, most)
     # As many shuffled buckets as documents in a bucket, so that neither level of the sums grows large.
     buckets = max(1, math.isqrt(sizes.count()))
@@ -68,13 +77,44 @@ def mix_sources(
     starts = starts.select(F.col("source").alias("of"), F.col("bucket").alias("nth"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     starts = starts.join(targets, F.col("of").eqNullSafe(F.col("source"))).drop("source")
     placed = queued.join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("nth")))
-    start = F.col("before") + F.col("within")
-    budget = F.round("target").cast("long")
-    sent = lambda begin: F.greatest(F.lit(0), F.least(begin + F.col("size"), budget) - begin)
-    taken = sent(start) + sent(start + F.col("source_size"))
-    finish = F.try_divide(start + F.col("size"), F.col("target"))
-    mixed = placed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), finish.alias("virtual_finish"))
-    return mixed.repartitionByRange("virtual_finish", "doc_id").sortWithinPartitions("virtual_finish", "doc_id")
+    placed = placed.withColumn("start", F.col("before") + F.col("within"))
+    budget = round(targets.agg(F.sum("target")).first()[0] or 0)
+    sent = _within_budget(dealt_by_range(_packets(placed), [], SENDING_ORDER, "packets"), budget)
+    mixed = sent.groupBy("row", "doc_id", "size", "source_size", "target").agg(
+        F.sum("taken").alias("taken"), F.min("finish").alias("virtual_finish")
+    )
+    return mixed.drop("row").repartitionByRange("virtual_finish", "doc_id").sortWithinPartitions("virtual_finish", "doc_id")
+
+
+def _packets(placed: DataFrame) -> DataFrame:
+    """Both sendings of each document in packets: where they start in the queue (``from``), their ``words`` and ``finish`` time.
+
+    A source that has sent its target starts no further packet.  A document that
+    comes too late keeps its first packet, without words.
+    """
+    packet = F.greatest(F.lit(1), F.floor(F.col("target") * PACKET_SHARE))
+    sendings = placed.select("*", packet.alias("packet"), F.explode(F.array(F.lit(0), F.lit(1))).alias("again"))
+    sendings = sendings.withColumn("start", F.col("start") + F.col("again") * F.col("source_size"))
+    in_time = F.ceil(F.least(F.col("size"), F.ceil("target") - F.col("start")) / F.col("packet"))
+    sendings = sendings.withColumn("in_time", in_time).where("in_time > 0 or again = 0")
+    packets = sendings.withColumn("nth", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest("in_time", F.lit(1)) - 1)))
+    offset = F.col("nth") * F.col("packet")
+    words = F.least(F.col("packet"), F.col("size") - offset)
+    start = F.col("start") + offset
+    return packets.select(
+        "row", "doc_id", "source", "size", "source_size", "target", "at", start.alias("from"),
+        F.when(F.col("in_time") > 0, words).otherwise(0).alias("words"), F.try_divide(start + words, F.col("target")).alias("finish"),
+    )
+
+
+def _within_budget(packets: DataFrame, budget: int) -> DataFrame:
+    """Packets with the words ``taken`` when they are sent by finish time until ``budget`` words are spent."""
+    earlier = lambda rows: rows.rowsBetween(Window.unboundedPreceding, -1)
+    slots = packets.groupBy(F.col("slot").alias("nth")).agg(F.sum("words").alias("n"))  # one row per partition
+    slots = slots.select("nth", F.coalesce(F.sum("n").over(earlier(Window.orderBy("nth"))), F.lit(0)).alias("before"))
+    within = F.coalesce(F.sum("words").over(earlier(Window.partitionBy("slot").orderBy(*SENDING_ORDER))), F.lit(0))
+    left = F.lit(budget) - F.col("before") - within
+    return packets.join(slots, F.col("slot") == F.col("nth")).withColumn("taken", F.greatest(F.lit(0), F.least(F.col("words"), left)))
 
 
 def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
