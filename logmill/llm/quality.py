@@ -3,7 +3,8 @@
 Fixed cut-offs punish sources that are merely different.  Here each rule's
 limit comes from the distribution of its measure among the documents of the
 same language and source, held in quantile sketches that merge across tasks.
-Groups too small to tell use the sketch of their language or of all documents.
+The fewer documents a group has, the more the limits of its language count, and
+likewise those of all documents for a rare language.
 """
 
 from __future__ import annotations
@@ -57,25 +58,27 @@ def text_measures(text: Column) -> Column:
     )
 
 
-def thresholds(measured: DataFrame, min_group: int = 500, spread: float = 3.0, accuracy: int = 2000) -> DataFrame:
+def thresholds(measured: DataFrame, prior: int = 100, spread: float = 3.0, accuracy: int = 2000) -> DataFrame:
     """Limits per ``lang`` and ``source``: a high quantile plus ``spread`` times its distance from the median.
 
-    Groups of under ``min_group`` documents take the limits of their language,
-    and languages of under ``min_group`` those of all documents.
+    They are the mean of the group's own limits, weighted by its documents, and
+    those of its language, which count as ``prior`` documents.  The limits of a
+    language are weighted with those of all documents in the same way.
     """
     quantiles = [F.percentile_approx(m, [0.5, q], accuracy).alias(m) for m, q in RULES.items()]
-    limits = F.struct(*((F.col(m)[1] + spread * (F.col(m)[1] - F.col(m)[0])).alias(f"{m}_limit") for m in RULES))
+    limits = [(F.col(m)[1] + spread * (F.col(m)[1] - F.col(m)[0])).alias(m) for m in RULES]
     merged = measured.rollup("lang", "source").agg(F.grouping_id().alias("level"), F.count("*").alias("n"), *quantiles)
-    merged = stored(merged.select("lang", "source", "level", "n", limits.alias("limits")), "limits")
-    enough = F.when(F.col("n") >= min_group, F.col("limits"))
-    own = merged.where("level = 0").select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), enough.alias("own"))
-    language = merged.where("level = 1").select("lang", enough.alias("language"))
+    merged = stored(merged.select("lang", "source", "level", "n", F.struct(*limits).alias("limits")), "limits")
+    own = merged.where("level = 0").select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.col("n").alias("own_n"), F.col("limits").alias("own"))
+    language = merged.where("level = 1").select("lang", F.col("n").alias("language_n"), F.col("limits").alias("language"))
     everything = merged.where("level = 3").select(F.col("limits").alias("everything"))
     found = own.join(language, F.col("of_lang").eqNullSafe(F.col("lang"))).crossJoin(everything)
-    return found.select("of_lang", "of_source", F.coalesce("own", "language", "everything").alias("limits")).select("of_lang", "of_source", "limits.*")
+    mean = lambda n, limit, wider: (F.col(n) * limit + prior * wider) / (F.col(n) + prior)
+    blended = lambda m: mean("own_n", F.col("own")[m], mean("language_n", F.col("language")[m], F.col("everything")[m]))
+    return found.select("of_lang", "of_source", *(blended(m).alias(f"{m}_limit") for m in RULES))
 
 
-def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, min_group: int = 500) -> DataFrame:
+def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, prior: int = 100) -> DataFrame:
     """Measure every document and say whether to keep it.
 
     ``docs`` has ``doc_id, text, lang, source``; other columns are ignored.
@@ -97,7 +100,7 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
         "mean_word": share("word_chars", "n_words"),
         "base_failed": (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
     })
-    limits = thresholds(measured.where(~F.col("base_failed")), min_group)
+    limits = thresholds(measured.where(~F.col("base_failed")), prior)
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     parts = {"symbol_share": "n_symbols", "dup_line_share": "n_dup_lines", "repeat_share": "n_repeat_words"}
     within = F.lit(True)
