@@ -1,7 +1,8 @@
 """Find personal data by known formats and by the contexts such data appears in.
 
 Four formats are matched everywhere: e-mail addresses, IP addresses, payment
-cards and phone numbers.  They are the seeds of a bootstrap: the word before a
+cards and phone numbers.  They are the seeds of a bootstrap, together with long
+random values in quotes, as keys and tokens are written.  The word before a
 seed becomes a lexical pattern, patterns and the values found behind them form
 a graph, and confidence passes back and forth between the two.  Words with a
 digit behind trusted patterns are reported as identifiers of unknown format.
@@ -29,6 +30,12 @@ PATTERNS = {
     "id": rf"(?:\G|(?<=[{BLANKS}]))[^{BLANKS}0-9]*+[0-9][^{BLANKS}]*+(?:\x20[0-9]++(?:-[0-9]++)*+(?=[{BLANKS}]|\z))*+",
 }
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+# A quoted random value.  It may be a checksum as well as a credential, so only a trusted context makes it personal.
+_CREDENTIAL = r"""^["'](?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_-]{32,}+["']"""
+# The last word with a letter or digit, and what follows it.
+_LAST_WORD = rf"([^{BLANKS}\p{{L}}\p{{N}}]*+[\p{{L}}\p{{N}}][^{BLANKS}]*+)[^\p{{L}}\p{{N}}]*+\z"
+# Signs around a word that are no part of it.
+_SIGNS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 # A value with so many digits is hardly met by chance: it is the same identifier wherever it stands.
 _DISTINCT_DIGITS = 6
 
@@ -38,16 +45,17 @@ def _with(value: Column, use) -> Column:
 
 
 def _as_context(word: Column) -> Column:
-    return F.lower(F.right(word, F.lit(20)))
+    return F.lower(F.btrim(word, F.lit(_SIGNS)))
 
 
 def _matches(text: Column, kind: str) -> Column:
     """Matches of a kind as structs: ordinal, characters since the last match, the match, the word before it."""
     pattern = PATTERNS[kind]
-    end = lambda part: F.coalesce(F.right(part, F.lit(40)), F.lit(""))
-    # The word before may hold the last match; a bracket or quote may open before this one.
-    before = lambda gaps, all_found, i: F.concat(end(F.get(gaps, i - 1)), end(F.get(all_found, i - 1)), end(F.get(gaps, i)))
-    context = lambda part: _as_context(F.regexp_extract(part, rf"([^{BLANKS}]+)[{BLANKS}]+[^{BLANKS}\p{{L}}\p{{N}}]*\z", 1))
+    # The word before may hold the last match; signs such as a bracket, a quote or " = " may stand between.
+    before = lambda gaps, all_found, i: F.concat(*(F.coalesce(x, F.lit("")) for x in (F.get(gaps, i - 1), F.get(all_found, i - 1), F.get(gaps, i))))
+    # The end of a long gap nearly always holds the whole word; only then is it enough.
+    near = lambda part: F.nullif(F.regexp_extract(F.right(part, F.lit(60)), f"[{BLANKS}]{_LAST_WORD}", 1), F.lit(""))
+    context = lambda part: _as_context(F.coalesce(near(part), F.regexp_extract(part, f"(?<![^{BLANKS}]){_LAST_WORD}", 1)))
     row = lambda gaps, all_found: lambda m, i: F.struct(
         F.lit(KINDS.index(kind)).alias("kind"), i.alias("nth"), F.length(F.get(gaps, i)).cast("long").alias("gap"), m.alias("value"),
         context(before(gaps, all_found, i)).alias("context"),
@@ -108,9 +116,11 @@ def telling_words(docs: DataFrame, share: float = 0.1) -> DataFrame:
     """Words as ``context`` that a word with a digit or ``@`` follows in at least ``share`` of all places.
 
     Any frequent word stands before some personal data; only these foretell it.
+    Signs that stand alone are no words.
     """
     pair = lambda words: F.transform(words, lambda w, i: F.struct(w.alias("word"), F.coalesce(F.get(words, i + 1).rlike("[0-9@]"), F.lit(False)).alias("hit")))
-    pairs = docs.select(F.inline(_with(F.array_remove(F.split("text", f"[{BLANKS}]+", -1), ""), pair)))
+    between = rf"[{BLANKS}]++(?:[^{BLANKS}\p{{L}}\p{{N}}]++(?:[{BLANKS}]++|\z))*+"
+    pairs = docs.select(F.inline(_with(F.array_remove(F.split("text", between, -1), ""), pair)))
     counted = pairs.groupBy(_as_context(F.col("word")).alias("context")).agg(F.count_if("hit").alias("hits"), F.count("*").alias("places"))
     return counted.where((F.col("hits") > 0) & (F.col("hits") >= share * F.col("places"))).select("context")
 
@@ -121,14 +131,15 @@ def discover_identifiers(found: DataFrame, telling: DataFrame, rounds: int = 2,
     ``found`` has the columns of :func:`format_matches` and ``known``; only the
     contexts in ``telling`` can be trusted.  A context's confidence is the mean score of the different values behind it,
     counted against it by one unknown value; it needs ``support`` values.  A
-    format match scores 1.  A value with many digits scores the best confidence
+    format match and a quoted random value score 1.  A value with many digits scores the best confidence
     among its contexts and is reported wherever it stands; a short one, which
     other places hold by chance, only behind a trusted context.
     """
     base = F.col("kind") < KINDS.index("id")
     candidates = found.where(~F.col("known"))
+    seed = base | F.col("value").rlike(_CREDENTIAL)
     distinct = F.length(F.regexp_replace("value", "[^0-9]", "")) >= _DISTINCT_DIGITS
-    pairs = found.where((base | ~F.col("known")) & (F.col("context") != "")).groupBy("context", "value").agg(F.max(base.cast("double")).alias("seed"))
+    pairs = found.where((base | ~F.col("known")) & (F.col("context") != "")).groupBy("context", "value").agg(F.max(seed.cast("double")).alias("seed"))
     edges = stored(pairs.join(telling, "context", "left_semi"), "contexts")
     scored = edges.withColumn("score", F.col("seed"))
     for _ in range(rounds):

@@ -167,14 +167,44 @@ def test_exception_phrases_cancel_matches():
     assert lexicon.score("the grob county fair", found) < 0.5 < lexicon.score("what a grob day", found)
 
 
-def test_mix_meets_its_targets(docs, none):
-    rows = mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
-    assert rows and all(r.taken <= 2 * r.size for r in rows)
+def test_credentials_are_found_by_what_they_are_assigned_to(spark):
+    # Made-up tokens; the checksums stand behind a word that is mostly followed by prose.
+    token = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f'the token = "{token(i)}" of') for i in range(9)] + [(20, 'Token: "k7-short" now'), (21, f'lone "{token(21)}" here'), (22, "token = none")]
+    # Contexts of any length count, however far away they stand.
+    far, long_word = " " * 90, "reference" * 12
+    rows += [(30 + i, f"{long_word}{far}192.0.2.{i}") for i in range(9)] + [(40, f"{long_word}{far}AB-77"), (41, f"{long_word[1:]}{far}AB-77")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.summarise_spans(docs, personal_data.personal_spans(docs)).collect()}
+    assert all(got[i] == "id:12:54" for i in range(9))
+    assert [got[i] for i in (20, 21, 22, 40, 41)] == ["id:7:17", "", "", "id:198:203", ""]
+
+
+def test_mix_equals_a_plain_queue(docs, none):
+    rows = mixing.mix_sources(docs).join(docs.select("doc_id", "source", F.xxhash64("doc_id", F.lit(7)).alias("at")), "doc_id").collect()
+    budget = round(1.5 * sum(r.size for r in rows))
+    buckets = int(len(rows) ** 0.5)
+    packets, taken = [], dict.fromkeys((r.doc_id for r in rows), 0)
+    for source in (None, "s1", "s2"):
+        own = sorted((r for r in rows if r.source == source), key=lambda r: (r.at % buckets, r.at))
+        target, sent = own[0].target, 0
+        packet = max(1, int(target / 1000))
+        assert own[0].source_size == sum(r.size for r in own) and target <= 2 * own[0].source_size
+        for r in own * 2:
+            for at in range(0, r.size, packet):
+                words = min(packet, r.size - at)
+                if sent < target:
+                    packets.append(((sent + words) / target, r.at, r.doc_id, words))
+                sent += words
+    left = budget
+    for _, _, doc_id, words in sorted(packets):
+        taken[doc_id] += min(words, left)
+        left -= min(words, left)
+    assert left == 0 and {r.doc_id: r.taken for r in rows} == taken
     for source in (None, "s1", "s2"):
         own = [r for r in rows if r.source == source]
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.5 and own[0].target <= 2 * own[0].source_size
-    targets = {r.source: r.target for r in rows}
-    assert sum(targets.values()) == pytest.approx(1.5 * sum(r.size for r in rows))
+        assert abs(sum(r.taken for r in own) - own[0].target) <= max(1, own[0].target / 1000)
+    assert sum({r.source: r.target for r in rows}.values()) == pytest.approx(budget, abs=1)
     assert mixing.mix_sources(none).count() == 0
 
 
@@ -226,7 +256,7 @@ def test_limits_follow_the_group(spark):
     text = lambda i, symbols: " ".join(f"word{chr(97 + k % 26)}{i}x{k}" + "#" * (k < symbols) for k in range(60))
     rows = [(i, text(i, 0), "aa", "prose", 0) for i in range(60)] + [(100 + i, text(i, 15), "aa", "code", 0) for i in range(60)]
     rows += [(200, text(0, 15), "aa", "prose", 0), (201, text(0, 1), "aa", "prose", 0), (202, text(0, 60).replace("#", "####"), None, "rare", 0)]
-    kept = {r.doc_id: r.kept for r in quality.judge_quality(spark.createDataFrame(rows, DOCUMENTS), min_group=50).collect()}
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(spark.createDataFrame(rows, DOCUMENTS), prior=5).collect()}
     assert [d for d, k in sorted(kept.items()) if not k] == [200, 202]
 
 
