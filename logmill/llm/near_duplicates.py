@@ -37,7 +37,9 @@ from logmill.llm.shingles import mix, shingle_sets
 _CHUNK_SHINGLES, _CHUNK_DOCS = 1_000_000, 65_000
 # Shingles of all documents in a block of a tile.
 _BLOCK_SHINGLES = 4_000_000
-_BITS = 2048
+# Shingles that comparing a document with a block is worth besides its own: short texts fill a block too.
+_DOCUMENT_COST = 100
+_MOST_BITS = 2048
 
 
 def _needed(n: np.ndarray | int, percent: int):
@@ -177,21 +179,31 @@ def candidate_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return answered.groupBy("chunk").applyInArrow(keys, "doc_id long, n_shingles long, digest long, keys array<long>")
 
 
-def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    bits = np.zeros((len(sets), _BITS // 8), np.uint8)
+def _bitmaps(sets: list[np.ndarray], width: int) -> np.ndarray:
+    """The shingles of each set hashed to ``width`` bits."""
+    bits = np.zeros((len(sets), width // 8), np.uint8)
     for row, s in zip(bits, sets):
-        on = np.zeros(_BITS, np.uint8)
-        on[(s % np.uint64(_BITS)).astype(np.int64)] = 1
+        on = np.zeros(width, np.uint8)
+        on[(s % np.uint64(width)).astype(np.int64)] = 1
         row[:] = np.packbits(on)
     return bits.view(np.uint64)
 
 
+def _most_shared(bits: np.ndarray, n: np.ndarray, i: int, others: np.ndarray | slice) -> np.ndarray:
+    """The most shingles that set ``i`` can share with each of the others."""
+    only_i = np.bitwise_count(bits[i] & ~bits[others]).sum(axis=1, dtype=np.int64)
+    only_other = np.bitwise_count(bits[others] & ~bits[i]).sum(axis=1, dtype=np.int64)
+    return np.minimum(n[i] - only_i, n[others] - only_other)
+
+
 def verified_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links among the documents of a tile, as many as connect all that are connected there."""
     n = np.array([len(s) for s in sets])
     order = np.argsort(n, kind="stable")
     nodes, sets, n = nodes[order], [sets[i] for i in order], n[order]
-    bits = _bitmaps(sets)
+    # Short bitmaps rule out most pairs of short texts, long ones nearly all of the rest.
+    width = min(_MOST_BITS, max(64, 1 << (8 * int(n.mean())).bit_length()))
+    short, long = _bitmaps(sets, width), _bitmaps(sets, _MOST_BITS)
     group = np.arange(len(nodes))
     links = []
     for i in range(1, len(nodes)):
@@ -199,13 +211,11 @@ def verified_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> l
         if first >= i:
             continue
         least = -(-percent * (n[first:i] + n[i]) // (100 + percent))  # overlap that makes a link
-        only_i = np.bitwise_count(bits[i] & ~bits[first:i]).sum(axis=1, dtype=np.int64)
-        only_j = np.bitwise_count(bits[first:i] & ~bits[i]).sum(axis=1, dtype=np.int64)
-        bound = np.minimum(n[i] - only_i, n[first:i] - only_j)
-        near = np.flatnonzero(bound >= least)
-        for j in near[np.argsort(least[near] - bound[near], kind="stable")]:
-            k = first + int(j)
-            if group[k] != group[i] and len(np.intersect1d(sets[i], sets[k], assume_unique=True)) >= least[j]:
+        near = first + np.flatnonzero(_most_shared(short, n, i, slice(first, i)) >= least)
+        spare = _most_shared(long, n, i, near) - least[near - first]
+        likely = np.flatnonzero(spare >= 0)
+        for k in near[likely[np.argsort(-spare[likely], kind="stable")]]:
+            if group[k] != group[i] and len(np.intersect1d(sets[i], sets[k], assume_unique=True)) >= least[k - first]:
                 links.append((int(nodes[i]), int(nodes[k])))
                 group[group == group[i]] = group[k]
     return links
@@ -213,12 +223,13 @@ def verified_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> l
 
 def _tiles(nodes: DataFrame, percent: int) -> DataFrame:
     """Give each node (``node, component, n_shingles``) the tiles it takes part in: ``node, tile``."""
-    weight = nodes.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
+    cost = F.col("n_shingles") + _DOCUMENT_COST
+    weight = nodes.groupBy("component").agg(F.sum(cost).alias("weight"))
     nodes = nodes.join(weight, "component")
     small = nodes.where(F.col("weight") <= _BLOCK_SHINGLES)
     band = F.floor(F.log("n_shingles") / math.log(100 / percent)).alias("band")
     large = nodes.where(F.col("weight") > _BLOCK_SHINGLES).select("node", "component", "n_shingles", band)
-    blocks = large.groupBy("component", "band").agg(F.ceil(F.sum("n_shingles") / _BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = large.groupBy("component", "band").agg(F.ceil(F.sum(cost) / _BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = large.join(blocks, ["component", "band"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     # Linked documents lie in the same band or in neighbouring ones.
     beside = blocks.select("component", "band", F.col("blocks").alias("others"))

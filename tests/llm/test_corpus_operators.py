@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -111,6 +112,16 @@ def test_large_candidate_sets_are_split_into_tiles(docs, texts, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == reference.groups(texts)
 
 
+def test_many_short_texts_with_a_common_phrase_are_compared_quickly():
+    rng = np.random.default_rng(3)
+    shared = rng.integers(0, 1 << 63, 7, np.uint64)
+    sets = [np.sort(np.append(shared, x)) for x in rng.integers(0, 1 << 63, 20_000, np.uint64)]
+    sets += [np.append(sets[5][:-1], sets[5][-1]), shared[:6]]
+    started = time.process_time()
+    links = near_duplicates.verified_links(np.arange(len(sets)), sets, 80)
+    assert {tuple(sorted(x)) for x in links} == {(5, 20_000)} and time.process_time() - started < 60
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in connected_components(edges).collect()} == {0}
