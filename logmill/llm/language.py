@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _CODES = (1 << 21) + (1 << 14) + (1 << 7)  # of three, two and one characters in 7 bits each
-_LANGUAGES_AT_ONCE = 16
 UNDETERMINED = "und"
 
 
@@ -41,30 +40,25 @@ def ngram_codes(text: str) -> np.ndarray | None:
 
 
 def learn_profiles(docs: DataFrame, size: int = 400) -> dict[str, np.ndarray]:
-    """N-gram codes of each language by falling frequency, from ``text`` and non-NULL ``lang`` of all rows."""
+    """N-gram codes of each language by falling frequency, from ``text`` and non-NULL ``lang`` of all rows.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = {}
+    Repeated rows count each; an empty table gives no profiles.
+    """
 
-        def rows() -> Iterator[pa.RecordBatch]:
-            for lang, n in counts.items():
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(_CODES, np.int64)
+        for batch in batches:
+            # One language after the other, so that a single table of counts serves any number of them.
+            texts, langs = batch.column(0), batch.column(1).dictionary_encode()
+            numbers = langs.indices.to_numpy()
+            for number, lang in enumerate(langs.dictionary.to_pylist()):
+                n[:] = 0
+                for i in np.flatnonzero(numbers == number).tolist():
+                    codes = ngram_codes(texts[i].as_py())
+                    if codes is not None:
+                        np.add.at(n, codes, 1)
                 code = np.flatnonzero(n)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(code), pa.string()), pa.array(code), pa.array(n[code])], names=["lang", "code", "n"])
-            counts.clear()
-
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                for text, lang in zip(some.column(0).to_pylist(), some.column(1).to_pylist()):
-                    codes = ngram_codes(text)
-                    if codes is None:
-                        continue
-                    if lang not in counts:
-                        if len(counts) == _LANGUAGES_AT_ONCE:
-                            yield from rows()
-                        counts[lang] = np.zeros(_CODES, np.int64)
-                    np.add.at(counts[lang], codes, 1)
-        yield from rows()
 
     known = docs.where("text is not null and lang is not null").select("text", "lang")
     total = known.mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))

@@ -30,6 +30,8 @@ from logmill.llm.common import stored
 
 CAPTURES = "url_key string, page_id long, file string, offset long, length long"
 BLOCK_LINES = 256
+# Stored bytes of records that one task looks up, if all are wanted.
+READ_BYTES = 64 << 20
 # Stands for a missing page_id in records and index; below every real one.
 _NO_ID = -(1 << 63)
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -119,11 +121,15 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
 
 
 def write_index(captures: DataFrame, path: str) -> DataFrame:
-    """Write the capture index below ``path``; returns its shards: ``first_key, first_id, shard``."""
+    """Write the capture index below ``path``; returns its shards: ``first_key, first_id, shard, n_bytes``.
+
+    ``n_bytes`` is the stored size of the records that the shard lists.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, where = fs.FileSystem.from_uri(path)
         name, directory, lines, at, out = uuid.uuid4().hex, [], [], 0, None
+        n_bytes = 0
 
         def flush() -> None:
             nonlocal at, lines
@@ -138,6 +144,7 @@ def write_index(captures: DataFrame, path: str) -> DataFrame:
                     store.create_dir(where, recursive=True)
                     out = store.open_output_stream(f"{where}/{name}.blocks")
                 lines.append(row)
+                n_bytes += row[-1]
                 if len(lines) == BLOCK_LINES:
                     flush()
         if out is not None:
@@ -147,11 +154,12 @@ def write_index(captures: DataFrame, path: str) -> DataFrame:
             with store.open_output_stream(f"{where}/{name}.directory") as f:
                 f.write(zlib.compress(json.dumps(directory).encode()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([directory[0][0]]), pa.array([directory[0][1]], pa.int64()), pa.array([f"{path}/{name}"])], names=["first_key", "first_id", "shard"]
+                [pa.array([directory[0][0]]), pa.array([directory[0][1]], pa.int64()), pa.array([f"{path}/{name}"]), pa.array([n_bytes], pa.int64())],
+                names=["first_key", "first_id", "shard", "n_bytes"],
             )
 
     ordered = captures.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id")
-    return stored(ordered.mapInArrow(write, "first_key string, first_id long, shard string"), "shards")
+    return stored(ordered.mapInArrow(write, "first_key string, first_id long, shard string, n_bytes long"), "shards")
 
 
 class _Ranges:
@@ -175,7 +183,10 @@ def find_captures(spark: SparkSession, shards: DataFrame, wanted: DataFrame) ->
     refers_to, payload_digest, payload_bytes, payload``; the payload of a
     revisit is NULL.  Pages that were never archived are left out.
     """
-    tops = [tuple(r) for r in shards.orderBy("first_key", "first_id").collect()]  # one row per shard file
+    listed = shards.orderBy("first_key", "first_id").collect()  # one row per shard file
+    tops = [(r.first_key, r.first_id, r.shard) for r in listed]
+    # Keys are small beside the records they lead to, so the records decide how many tasks read.
+    tasks = max(spark.sparkContext.defaultParallelism, sum(r.n_bytes for r in listed) // READ_BYTES)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,7 +225,7 @@ def find_captures(spark: SparkSession, shards: DataFrame, wanted: DataFrame) ->
         "payload_bytes": pa.int64(), "payload": pa.binary(),
     })
     located = wanted.select(_page_id(), "url").mapInArrow(locate, "nth int, url_key string, page_id long").where("nth >= 0")
-    found = located.repartition("nth").sortWithinPartitions("nth", "url_key", "page_id").mapInArrow(
+    found = located.repartitionByRange(tasks, "nth", "url_key", "page_id").sortWithinPartitions("nth", "url_key", "page_id").mapInArrow(
         read, "page_id long, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
     )
     return found.withColumn("page_id", F.nullif("page_id", F.lit(_NO_ID)))

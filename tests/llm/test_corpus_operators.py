@@ -99,6 +99,28 @@ def test_archives_round_trip(spark, scratch):
     assert warc.find_captures(spark, shards, missing).count() == 0
 
 
+def test_archives_equal_a_plain_definition(spark, scratch):
+    # Made-up pages: shared and lone payloads, one very long, a third of them under one URL.
+    rng = random.Random(9)
+    html = {i: rng.choice([None, "", "é" * (i % 5), f"<p>{i % 60}</p>", f"<b>{i}</b>"]) for i in range(600)}
+    html[7] = "long " * 1_000_000
+    url = lambda i: "http://hot.example/" if i % 3 == 0 else f"http://h{i % 11}.example/{i}"
+    pages = spark.createDataFrame([(i, url(i), h) for i, h in html.items()], "page_id long, url string, html string").repartition(4)
+    latest = {h or "": i for i, h in html.items()}
+    shards = warc.write_index(warc.write_archives(pages, f"{scratch}/warc"), f"{scratch}/index")
+    found = warc.find_captures(spark, shards, pages)
+    want = []
+    for i, h in html.items():
+        first, payload = latest[h or ""], (h or "").encode()
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        want.append((i, len(payload), digest, *(("response", None) if first == i else ("revisit", first))))
+    got = found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").orderBy("page_id")
+    assert [tuple(r) for r in got.collect()] == want
+    empty = pages.limit(0)
+    shards = warc.write_index(warc.write_archives(empty, f"{scratch}/none"), f"{scratch}/none_index")
+    assert warc.find_captures(spark, shards, pages).count() == 0
+
+
 def test_near_duplicates_equal_all_pairs(docs, none, texts):
     rows = near_duplicates.near_duplicate_groups(docs).collect()
     assert {r.doc_id: r.n_shingles for r in rows} == {d: len(reference.shingles(t)) for d, t in texts.items()}
@@ -146,6 +168,19 @@ def test_unlearned_scripts_score_near_zero(spark):
     assert score[2] < 0.1 < 0.5 < score[1]
 
 
+def test_many_languages_and_odd_texts(spark, none):
+    # Forty invented languages, each with an ending of its own; their texts lie mixed in every partition.
+    say = lambda k, n: f"{chr(97 + k % 26)}{'aeiou'[k // 26]}{chr(97 + k * 7 % 26)}os " * n
+    train = spark.createDataFrame([(i, say(i % 40, 20), f"l{i % 40:02}", "s", 0) for i in range(200)], DOCUMENTS).repartition(4)
+    profiles = language.learn_profiles(train)
+    rows = [(k, say(k, 5)) for k in range(40)] + [(90, say(3, 100_000)), (91, say(3, 5)), (91, say(3, 5)), (None, say(3, 5))]
+    found = language.identify_language(spark.createDataFrame(rows, "doc_id long, text string"), profiles).collect()
+    assert len(profiles) == 40 and sorted((r.doc_id or 0, r.lang_pred) for r in found) == sorted(
+        [(k, f"l{k:02}") for k in range(40)] + [(90, "l03"), (91, "l03"), (91, "l03"), (0, "l03")]
+    )
+    assert language.learn_profiles(none) == {} and language.identify_language(none, profiles).count() == 0
+
+
 def test_held_out_language_accuracy(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     found = jobs.document_languages(spark, base).where("held_out").join(spark.read.parquet(f"{base}/documents.parquet"), "doc_id")
@@ -252,6 +287,9 @@ def test_quality_measures(docs, none, texts):
     for r in rows:
         text = texts[r.doc_id] or ""
         assert r.n_words == len(reference.WORD.findall(text)) and r.n_repeat_words == reference.repeated_words(text)
+        lines = [x for x in text.split("\n") if reference.WORD.search(x)]
+        assert r.word_chars == sum(map(len, reference.WORD.findall(text))) and r.n_dup_lines == len(lines) - len(set(lines))
+        assert r.n_symbols == sum(text.count(c) for c in "#*$%&|<>")
         assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
     assert len(rows) == len(texts) and quality.judge_quality(none).count() == 0
 
@@ -287,6 +325,16 @@ def test_neighbours_equal_brute_force(spark):
         assert [round(r.score, 9) for r in mine] == [round(score[i], 9) for i in best]
 
 
+def test_a_looser_bound_still_finds_most_neighbours(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(4000, 6)))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = lambda factor: {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(frame, frame.where("vec_id % 40 = 0"), factor=factor).collect()}
+    exact = found(1.0)
+    assert len(exact) == 2000 and len(exact & found(1.2)) >= 0.9 * len(exact)
+    assert neighbours.nearest_neighbours(frame.limit(0), frame).count() == 0
+
+
 @pytest.fixture(scope="module")
 def odd(spark):
     """Made-up rows: without an id, repeated whole, repeating an id with another text, and with columns named like those of joined tables."""
