@@ -6,6 +6,11 @@ plain files split into blocks.  Lines end at LF only, so a lone carriage
 return inside a line stays, and the CR of a CRLF pair is stripped afterwards.
 Invalid UTF-8 is repaired in the JVM with ``make_valid_utf8``, which replaces
 each maximal invalid subpart with U+FFFD.
+
+Spark's source has three habits to know about.  Files whose names start with
+``_`` or ``.`` are skipped, which lets a collector hide a file until it is
+complete.  A byte-order mark at the start of a file is not part of its first
+line.  A last line without a final newline loses a trailing CR like the others.
 """
 
 from __future__ import annotations
