@@ -41,7 +41,8 @@ def start_incremental_ingest(
     checkpoint_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Clean the lines of each newly landed file once and append them to the clean event table."""
-    lines = log_file_stream(spark, landing_dir, max_files_per_trigger).select("value")
+    lines = log_file_stream(spark, landing_dir, max_files_per_trigger, max_bytes_per_trigger).select("value")
     return stream_jobs.start_clean_stream(lines, table_dir, checkpoint_dir, trigger)

@@ -25,10 +25,18 @@ def access_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     return _limit(reader, max_files_per_trigger).parquet(landing_dir)
 
 
-def log_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of plain or gzip log files landing below ``landing_dir``, as ``path, value``."""
+def log_file_stream(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Lines of plain or gzip log files landing below ``landing_dir``, as ``path, value``.
+
+    A micro-batch is bounded by files or by bytes, not by both.
+    Log files are small, so a bound in bytes keeps the number of micro-batches low.
+    """
     root_dir = root_path(spark, landing_dir)
     reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     lines = _limit(reader, max_files_per_trigger).text(landing_dir)
     return lines.select(
         relative_path(F.col("_metadata.file_path"), root_dir).alias("path"),

@@ -99,3 +99,26 @@ def test_incremental_ingest_takes_each_file_once(spark, scratch):
     assert got.count() == 7
     assert {r.host: r["count"] for r in got.groupBy("host").count().collect()} == {"a.example": 3, "b.example": 4}
     assert got.where(F.col("protocol") != "HTTP/1.0").count() == 0
+
+
+def test_small_files_share_a_micro_batch_bounded_by_bytes(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+
+    def land_files(first):
+        for n in range(first, first + 12):
+            with open(os.path.join(landing, f"{n}.log"), "w") as f:
+                f.write(f'h{n}.example - - [01/Jul/2025:00:00:00 -0400] "GET /x HTTP/1.0" 200 1\n')
+
+    def batches_taken(most_bytes):
+        query = ingest.start_incremental_ingest(
+            spark, landing, f"{scratch}/clean", f"{scratch}/cp", NOW, max_bytes_per_trigger=most_bytes
+        )
+        query.awaitTermination()
+        return sum(p["numInputRows"] > 0 for p in query.recentProgress)
+
+    land_files(0)
+    assert batches_taken(1 << 20) == 1
+    land_files(12)
+    assert batches_taken(300) > 2
+    assert sorted(r.host for r in sinks.read_table(spark, f"{scratch}/clean").collect()) == sorted(f"h{n}.example" for n in range(24))
