@@ -1,16 +1,19 @@
 """A clean event table divided by date that takes in lines whenever they arrive.
 
 Lines come days late and more than once.  A merge compares the arriving lines
-with the stored ones of their dates only, and replaces just the dates for which
-it brings something new, so its cost follows the arrivals and not the table.
-The new content of those dates is first written beside the table; should the
-job die while it replaces them, :func:`finish_interrupted_merge` completes it.
+with the stored ones of their dates and log files only, and changes just the
+dates for which it brings something new.  Such a date is rewritten whenever it
+has grown enough and takes new lines as further files in between, so the cost
+follows the arrivals and not the table.  What is to be put in place is first
+written beside the table; should the job die while it does that,
+:func:`finish_interrupted_merge` completes it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,8 @@ from logmill.sources import sinks
 EVENT_SCHEMA = f"date date, log_file string, line_no bigint, {parse.CLEAN_SCHEMA}"
 LINE_KEY = ("log_file", "line_no")
 _PENDING = "_pending"
+# Log files are told apart by so many groups; a merge collects the groups of its lines.
+_FILE_GROUPS = 1 << 16
 
 
 def dated_events(lines: DataFrame) -> DataFrame:
@@ -32,37 +37,67 @@ def read_events(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).parquet(table_dir).select("date", *LINE_KEY, *parse.CLEAN_COLUMNS)
 
 
-def _on(dates: list[dt.date | None]) -> Column:
-    known = F.col("date").isin([d for d in dates if d is not None])
-    return F.coalesce(known, F.lit(None in dates))
+def _on(dates: Iterable[dt.date | None]) -> Column:
+    known = F.coalesce(F.col("date").isin([d for d in dates if d is not None]), F.lit(False))
+    return known | F.col("date").isNull() if None in dates else known
 
 
-def _dates(events: DataFrame) -> list[dt.date | None]:
-    return [row["date"] for row in events.select("date").distinct().collect()]
+def _file_group() -> Column:
+    """A number below ``_FILE_GROUPS`` for the log file of a line."""
+    return F.pmod(F.xxhash64("log_file"), F.lit(_FILE_GROUPS)).cast("int")
+
+
+def _lines_by_date(events: DataFrame) -> dict[dt.date | None, int]:
+    return {row["date"]: row["n"] for row in events.groupBy("date").agg(F.count("*").alias("n")).collect()}
 
 
 def merge_events(events: DataFrame, table_dir: str) -> list[dt.date | None]:
-    """Add the events that the table lacks, by source position, and return the dates that were replaced."""
+    """Add the events that the table lacks, by source position, and return the dates that changed."""
     spark = events.sparkSession
     spark.createDataFrame([], EVENT_SCHEMA).write.mode("ignore").partitionBy("date").parquet(table_dir)
-    dates = _dates(events)
-    if not dates:
+    arrived = events.select("date", _file_group().alias("files")).distinct().collect()
+    if not arrived:
         return []
-    stored = read_events(spark, table_dir).where(_on(dates))
+    # Only lines of the same files can be stored copies, so the rest of those dates is not compared.
+    alike = _on({row["date"] for row in arrived}) & _file_group().isin(list({row["files"] for row in arrived}))
+    stored = read_events(spark, table_dir).where(alike).select(*LINE_KEY, F.lit(None).alias("event"))
     # Copies of a line are equal, so any row per position will do; it is new unless the table holds one.
-    every = stored.withColumn("new", F.lit(False)).union(events.withColumn("new", F.lit(True)))
-    values = F.any_value(F.struct(*every.drop("new", *LINE_KEY).columns)).alias("event")
-    merged = every.groupBy(*LINE_KEY).agg(values, F.min("new").alias("new")).select("event.*", *LINE_KEY, "new")
+    values = F.struct(*(c for c in events.columns if c not in LINE_KEY))
+    every = stored.withColumn("new", F.lit(False)).union(events.select(*LINE_KEY, values, F.lit(True)))
+    fresh = every.groupBy(*LINE_KEY).agg(F.any_value("event").alias("event"), F.min("new").alias("new")).where("new")
+    prepared = _prepare(fresh.select("event.*", *LINE_KEY), table_dir)
+    added = _lines_by_date(read_events(spark, prepared))
+    if added:
+        _put_in_place(spark, prepared, added, table_dir)
+    _delete(spark, prepared)
+    return list(added)
+
+
+def _prepare(events: DataFrame, table_dir: str) -> str:
+    """Write events beside the table, divided by date like it, and return their folder."""
     # Rebalancing splits large dates over several files and spares small ones a file from every task.
-    pending = f"{table_dir.rstrip('/')}/{_PENDING}/{uuid.uuid4().hex}"
-    merged.hint("rebalance", "date").write.partitionBy("date").parquet(pending)
-    merged = spark.read.schema(f"{EVENT_SCHEMA}, new boolean").parquet(pending)
-    changed = _dates(merged.where("new"))
-    if changed:
-        fresh = merged.where(_on(changed)).drop("new")
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table_dir)
-    _delete(spark, pending)
-    return changed
+    path = f"{table_dir.rstrip('/')}/{_PENDING}/{uuid.uuid4().hex}"
+    events.hint("rebalance", "date").write.partitionBy("date").parquet(path)
+    return path
+
+
+def _put_in_place(spark: SparkSession, prepared: str, added: dict[dt.date | None, int], table_dir: str) -> None:
+    """Bring prepared events into their dates, rewriting those that have outgrown their files.
+
+    A date is rewritten whole whenever its number of lines passes a power of
+    two, and takes its new lines as further files in between.  All rewriting of
+    a date then costs a few times its lines, however many merges touch it.
+    """
+    held = _lines_by_date(read_events(spark, table_dir).where(_on(added)))
+    outgrown = {d for d, n in held.items() if (n + added[d]).bit_length() > n.bit_length()}
+    fresh = read_events(spark, prepared)
+    if len(outgrown) < len(added):
+        fresh.where(~_on(outgrown)).write.mode("append").partitionBy("date").parquet(table_dir)
+    if outgrown:
+        whole = _prepare(read_events(spark, table_dir).union(fresh).where(_on(outgrown)), table_dir)
+        replaced = read_events(spark, whole).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replaced.partitionBy("date").parquet(table_dir)
+        _delete(spark, whole)
 
 
 def _delete(spark: SparkSession, path: str) -> None:

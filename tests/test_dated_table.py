@@ -51,3 +51,27 @@ def test_interrupted_merge_is_finished(spark, scratch):
     assert dated_table.finish_interrupted_merge(spark, table) == [dt.date(2025, 7, 1)]
     assert sorted(dated_table.read_events(spark, table).collect()) == want
     assert dated_table.finish_interrupted_merge(spark, table) == []
+
+
+def test_late_lines_do_not_rewrite_what_a_date_holds(spark, scratch):
+    table = f"{scratch}/events"
+    frame = lambda day, ns: spark.createDataFrame([(line(day, n), "a.log", n, ARRIVED) for n in ns], SCHEMA)
+    dated_table.merge_lines(frame(1, range(40)), table)
+    first = files(table)
+    for n in (40, 41):
+        assert dated_table.merge_lines(frame(1, [n, 3]), table) == [dt.date(2025, 7, 1)]
+        assert first.items() <= files(table).items()
+    assert len(files(table)) == len(first) + 2
+    # Having grown past 64 lines, the date is written anew, without its small files.
+    assert dated_table.merge_lines(frame(1, range(30, 70)), table) == [dt.date(2025, 7, 1)]
+    assert not first.keys() & files(table).keys() and len(files(table)) <= len(first)
+    assert sorted(r.line_no for r in dated_table.read_events(spark, table).collect()) == list(range(70))
+
+
+def test_lines_without_a_time_are_kept_when_only_such_lines_arrive(spark, scratch):
+    table = f"{scratch}/events"
+    timeless = lambda ns: spark.createDataFrame([(f'x - - [made up] "GET /{n} HTTP/1.0" 200 1', "a.log", n, ARRIVED) for n in ns], SCHEMA)
+    for last in (1, 2, 3, 5, 9):
+        assert dated_table.merge_lines(timeless(range(last)), table) == [None]
+    assert dated_table.merge_lines(timeless(range(9)), table) == []
+    assert sorted(r.line_no for r in dated_table.read_events(spark, table).collect()) == list(range(9))
