@@ -13,7 +13,7 @@ stays small too; tasks then look up the place of their pieces in it.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -127,10 +127,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = encoder(tokenizer)
+        try:
+            yield from cut_with(words.encode, batches)
+        finally:
+            words.forget()
+
+    def cut_with(encode: Callable[[str], bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         end = np.array([end_id], "<u4").tobytes()
-        encode = encoder(tokenizer).encode
         rows: list[tuple] = []
         chars = 0
         for batch in batches:

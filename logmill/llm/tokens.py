@@ -87,6 +87,12 @@ class WordEncoder(dict):
             self.pieces.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
+    def forget(self) -> None:
+        """Free the remembered words: a worker outlives its task and then serves steps that need the memory."""
+        self.clear()
+        self.older = {}
+        self.pieces = {}
+
 
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:

@@ -9,6 +9,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -395,3 +396,16 @@ def test_pipeline_keeps_columns_and_packs(spark, data_dir):
         assert kept.columns == docs.columns and 0 < kept.count()
     packed = corpus_pipeline.run(spark, base)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
+
+
+def test_packing_leaves_no_words_in_worker_memory(spark):
+    docs = spark.range(0, 400, 1, 8).selectExpr("id as doc_id", "concat('word', id, ' another', id) as text")
+    path = jobs.vocabulary()
+    packing.pack_documents(docs, path).collect()
+
+    def held(batches):
+        for batch in batches:
+            words = encoder(path)
+            yield pa.record_batch({"id": pa.array([len(words) + len(words.older) + len(words.pieces)] * batch.num_rows, pa.int64())})
+
+    assert {r.id for r in spark.range(0, 400, 1, 8).mapInArrow(held, "id long").collect()} == {0}
